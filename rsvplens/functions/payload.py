@@ -90,6 +90,17 @@ def json_kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def kind_from_schema(v: Column, schema: Column) -> Column:
+    """`json_kind` of a variant whose `schema_of_variant` is already known."""
+    return (F.when(v.isNull(), F.lit("absent"))
+            .when(schema == "VOID", F.lit("null"))
+            .when(schema.startswith("OBJECT"), F.lit("object"))
+            .when(schema.startswith("ARRAY"), F.lit("array"))
+            .when(schema == "STRING", F.lit("string"))
+            .when(schema == "BOOLEAN", F.lit("boolean"))
+            .otherwise(F.lit("number")))
+
+
 def is_integral_number(v: Column) -> Column:
     """True for a JSON number written without fraction or exponent."""
     return F.schema_of_variant(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT")

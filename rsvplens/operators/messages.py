@@ -1,8 +1,12 @@
 """Operators on message envelopes: decode, classify, parse, validate, extract.
 
-All of them are projections and filters over built-in expressions, so they
-run inside whole-stage code generation, work unchanged on streaming input and
-need no shuffle. Each keeps the envelope's `partition` and `offset` as the key.
+All of them are projections over built-in expressions, so they run inside
+whole-stage code generation, work unchanged on streaming input and need no
+shuffle. Each keeps the envelope's `partition` and `offset` as the key.
+
+Rows are selected with `emit_where` rather than `filter`: the optimizer would
+otherwise copy the JSON parse behind a derived column into the pushed-down
+filter and evaluate it twice per row.
 """
 
 from __future__ import annotations
@@ -17,6 +21,14 @@ from ..schema import LIVE_TOPIC, RECORD, RECORD_FIELDS, declared_paths
 KEY = ["partition", "offset"]
 
 
+def emit_where(df: DataFrame, keep: Column, columns: list) -> DataFrame:
+    """Rows of `df` where `keep` holds, projected to `columns`, with every
+    expression evaluated once per input row (the rows leave through a
+    generator, which the optimizer does not push filters through)."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*cols)))))
+
+
 def topic_messages(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     """Messages of one topic; the predicate reaches the Parquet scan."""
     return messages.filter(F.col("topic") == F.lit(topic))
@@ -37,15 +49,11 @@ def decode_payloads(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
             .select(*KEY, P.decode_payload(F.col("value")).alias("payload")))
 
 
-def quarantine_bad_messages(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+def quarantine_bad_messages(messages: DataFrame, topic: str = LIVE_TOPIC,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages whose payload is not exactly one JSON object, with the reason."""
-    return (classify_messages(messages, topic)
-            .filter(F.col("reason").isNotNull())
-            .select(*KEY, "payload", "reason"))
-
-
-def _record_columns(rec: Column) -> list[Column]:
-    return [rec.getField(name).alias(name) for name in RECORD_FIELDS]
+    df = classify_messages(messages, topic)
+    return emit_where(df, F.col("reason").isNotNull(), [*KEY, *keep, "payload", "reason"])
 
 
 def parse_rsvp_records(messages: DataFrame, topic: str = LIVE_TOPIC,
@@ -55,20 +63,23 @@ def parse_rsvp_records(messages: DataFrame, topic: str = LIVE_TOPIC,
     df = classify_messages(messages, topic)
     is_object = F.col("reason").isNull()
     df = df.withColumn("_rec", P.parse_record(F.col("payload"), is_object))
-    return df.select(*KEY, *keep, *_record_columns(F.col("_rec")),
+    return df.select(*KEY, *keep, *[F.col("_rec").getField(n).alias(n) for n in RECORD_FIELDS],
                      (~is_object).alias("corrupt"))
 
 
-def drop_incomplete_records(records: DataFrame) -> DataFrame:
-    """Keeps non-corrupt records whose nine top-level fields are all non-null.
-
-    Written as ANDed null tests rather than `na.drop`, which would also drop
-    NaN values; nulls inside the structs do not drop a row.
-    """
+def complete_record(df: DataFrame) -> Column:
+    """Non-corrupt with all nine top-level fields non-null (ANDed null tests,
+    not `na.drop`, which would also drop NaN values)."""
     complete = ~F.col("corrupt")
     for name in RECORD_FIELDS:
         complete = complete & F.col(name).isNotNull()
-    return records.filter(complete)
+    return complete
+
+
+def drop_incomplete_records(records: DataFrame) -> DataFrame:
+    """Keeps records whose nine top-level fields are all non-null; nulls inside
+    the structs do not drop a row."""
+    return emit_where(records, complete_record(records), records.columns)
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -90,7 +101,8 @@ def validate_record_fields(messages: DataFrame, topic: str = LIVE_TOPIC) -> Data
     leaves of each struct as text (non-null whenever the leaf is present in an
     object).
     """
-    df = classify_messages(messages, topic).filter(F.col("reason").isNull())
+    df = classify_messages(messages, topic)
+    df = emit_where(df, F.col("reason").isNull(), [*KEY, "payload"])
     top_text = T.StructType([T.StructField(f.name, T.StringType()) for f in RECORD.fields])
     df = df.select(*KEY,
                    F.from_json("payload", RECORD, P.STRICT_JSON).alias("_typed"),
@@ -114,17 +126,44 @@ def validate_record_fields(messages: DataFrame, topic: str = LIVE_TOPIC) -> Data
                      F.array_compact(F.array(*mistyped)).alias("mistyped"))
 
 
-def _feature_paths(probe: Column) -> list[Column]:
-    return [P.compact_text(P.object_path(probe, "$.response")).alias("response"),
-            P.coordinate(P.object_path(probe, "$.group.group_lat")).alias("group_lat"),
-            P.coordinate(P.object_path(probe, "$.group.group_lon")).alias("group_lon")]
+def with_feature_paths(df: DataFrame, probe: str = "_probe") -> DataFrame:
+    """Adds `response` (text), `group_lat`, `group_lon` (doubles) and
+    `_group_kind`, read by path from the probed payload object.
+
+    Each variant value is extracted once in its own projection and then
+    inspected, so no extraction is repeated per row.
+    """
+    p = F.col(probe)
+    df = df.select("*",
+                   P.object_path(p, "$.response").alias("_resp_v"),
+                   P.object_path(p, "$.group").alias("_group_v"),
+                   P.object_path(p, "$.group.group_lat").alias("_lat_v"),
+                   P.object_path(p, "$.group.group_lon").alias("_lon_v"))
+    df = df.select("*", *[F.schema_of_variant(F.col(c)).alias(c + "t")
+                          for c in ("_resp_v", "_group_v", "_lat_v", "_lon_v")])
+
+    def kind(c: str) -> Column:
+        return P.kind_from_schema(F.col(c), F.col(c + "t"))
+
+    def coord(c: str) -> Column:
+        text = F.try_variant_get(F.col(c), "$", "string")
+        return (F.when(kind(c) == "number", F.try_variant_get(F.col(c), "$", "double"))
+                .when((kind(c) == "string") & text.rlike(P.DECIMAL_TEXT), text.cast("double")))
+
+    resp = (F.when(kind("_resp_v").isin("absent", "null"), F.lit(None).cast("string"))
+            .when(kind("_resp_v") == "string", F.try_variant_get(F.col("_resp_v"), "$", "string"))
+            .otherwise(F.to_json(F.col("_resp_v"))))
+    out = df.select("*", resp.alias("response"), coord("_lat_v").alias("group_lat"),
+                    coord("_lon_v").alias("group_lon"), kind("_group_v").alias("_group_kind"))
+    return out.drop("_resp_v", "_group_v", "_lat_v", "_lon_v", "_resp_vt", "_group_vt", "_lat_vt", "_lon_vt")
 
 
 def extract_feature_paths(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     """Response (as text) and the two group coordinates read by path from each
     JSON-object message, whatever its other fields hold."""
-    df = classify_messages(messages, topic).filter(F.col("reason").isNull())
-    return df.select(*KEY, *_feature_paths(F.col("_probe")))
+    df = classify_messages(messages, topic)
+    df = emit_where(df, F.col("reason").isNull(), [*KEY, "_probe"])
+    return with_feature_paths(df).select(*KEY, "response", "group_lat", "group_lon")
 
 
 def label_if_yes(response: Column) -> Column:
@@ -140,28 +179,36 @@ def label_unless_no(response: Column) -> Column:
             .when(response == F.lit("no"), F.lit(0.0)).otherwise(F.lit(1.0)))
 
 
-def _online_view(messages: DataFrame, topic: str) -> DataFrame:
-    df = classify_messages(messages, topic)
-    probe = F.col("_probe")
-    group_kind = P.json_kind(P.object_path(probe, "$.group"))
-    df = df.select(*KEY, "timestamp", "payload", "reason", *_feature_paths(probe),
-                   group_kind.alias("_group_kind"))
+def online_view(messages: DataFrame, topic: str = LIVE_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every live message with its features and `_why`, the reason the online
+    learner cannot use it (null when it can)."""
+    df = with_feature_paths(classify_messages(messages, topic))
     why = (F.when(F.col("reason").isNotNull(), F.col("reason"))
            .when(F.col("_group_kind") != "object", F.lit("missing_group"))
            .when(F.col("group_lat").isNull() | F.col("group_lon").isNull(), F.lit("bad_coordinate")))
-    return df.withColumn("_why", why)
+    return df.select(*KEY, "timestamp", *keep, "payload", "response", "group_lat", "group_lon",
+                     why.alias("_why"))
+
+
+def points_of(view: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return emit_where(view, F.col("_why").isNull(),
+                      [*KEY, "timestamp", *keep, label_if_yes(F.col("response")).alias("label"),
+                       "group_lat", "group_lon"])
+
+
+def rejects_of(view: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return emit_where(view, F.col("_why").isNotNull(), [*KEY, *keep, "payload", F.col("_why").alias("reason")])
 
 
-def online_labeled_points(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+def online_labeled_points(messages: DataFrame, topic: str = LIVE_TOPIC,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Labelled points for the online learner: label 1.0 only for the exact
-    JSON string 'yes', features group latitude and longitude."""
-    df = _online_view(messages, topic).filter(F.col("_why").isNull())
-    return df.select(*KEY, "timestamp", label_if_yes(F.col("response")).alias("label"),
-                     "group_lat", "group_lon")
+    JSON string 'yes', features group latitude and longitude. Columns named in
+    `keep` are passed through."""
+    return points_of(online_view(messages, topic, keep), keep)
 
 
 def online_rejects(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     """Messages the online learner cannot use, with the reason: the
     quarantine reason, 'missing_group' or 'bad_coordinate'."""
-    df = _online_view(messages, topic).filter(F.col("_why").isNotNull())
-    return df.select(*KEY, "payload", F.col("_why").alias("reason"))
+    return rejects_of(online_view(messages, topic))
