@@ -119,3 +119,84 @@ def publish_archive_to_topic(spark: SparkSession, folder: str, topic: str = "rsv
     """Archived documents as unkeyed messages of `topic`."""
     from ..sources.messages import as_messages
     return as_messages(common.archive(spark, folder), "doc", topic)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some
+# of the jobs above return; the tests compare the jobs with it.
+
+# A typed leaf as JSON-aware SQL: strings as text, other non-null values as
+# their compact JSON text, mistyped numbers as null.
+ARCHIVE_FIELDS_SQL = """
+  SELECT _id, doc,
+    CASE WHEN json_type(doc, '$.rsvp_id') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(doc, '$.rsvp_id') AS BIGINT) END AS rsvp_id,
+    CASE json_type(doc, '$.group.group_city') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.group.group_city')
+         WHEN 'NULL' THEN NULL ELSE CAST(json_extract(doc, '$.group.group_city') AS VARCHAR) END AS group_city,
+    CASE WHEN json_type(doc, '$.group.group_lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(doc, '$.group.group_lat') AS DOUBLE) END AS group_lat,
+    CASE WHEN json_type(doc, '$.group.group_lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(doc, '$.group.group_lon') AS DOUBLE) END AS group_lon,
+    json_type(doc, '$.response') AS response_type,
+    CASE json_type(doc, '$.response') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.response')
+         WHEN 'NULL' THEN NULL ELSE CAST(json_extract(doc, '$.response') AS VARCHAR) END AS response
+  FROM rsvp_archive
+"""
+
+TRAINING_TABLE_SQL = f"""
+WITH a AS ({ARCHIVE_FIELDS_SQL})
+SELECT _id, rsvp_id, group_city, group_lat, group_lon,
+       CASE WHEN response = 'no' THEN 0.0 ELSE 1.0 END AS label
+FROM a
+WHERE group_city IS NOT NULL AND group_lat IS NOT NULL AND group_lon IS NOT NULL AND response IS NOT NULL
+"""
+
+SPLIT_SQL = f"""
+WITH f AS ({TRAINING_TABLE_SQL}),
+b AS (SELECT _id, rsvp_id,
+             CAST(CAST(concat('0x', substr(md5(concat('42:', CAST(rsvp_id AS VARCHAR))), 1, 8)) AS BIGINT) % 100
+                  AS INTEGER) AS bucket
+      FROM f)
+SELECT _id, rsvp_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM b
+"""
+
+ASSEMBLED_FEATURES_SQL = f"""
+WITH f AS ({TRAINING_TABLE_SQL})
+SELECT _id, label, [group_lat, group_lon] AS features FROM f
+"""
+
+LABEL_DISAGREEMENTS_SQL = f"""
+WITH a AS ({ARCHIVE_FIELDS_SQL})
+SELECT _id, rsvp_id, response, 1.0 AS batch_label, 0.0 AS online_label
+FROM a WHERE response IS NOT NULL AND response NOT IN ('yes', 'no')
+"""
+
+RESPONSE_PROFILE_SQL = f"""
+WITH a AS ({ARCHIVE_FIELDS_SQL}),
+k AS (SELECT response,
+             CASE response_type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                  WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null'
+                  WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+                  ELSE 'absent' END AS kind
+      FROM a)
+SELECT response, kind, count(*) AS n,
+       CASE WHEN response IS NULL THEN NULL WHEN response = 'no' THEN 0.0 ELSE 1.0 END AS batch_label
+FROM k GROUP BY response, kind
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY consumer_group, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_commits WHERE topic = 'rsvp.live'),
+p AS (SELECT consumer_group, "partition", committed_offset AS position, committed_at AS last_commit_at
+      FROM c WHERE rn = 1),
+m AS (SELECT "partition", "offset" FROM rsvp_messages WHERE topic = 'rsvp.live')
+SELECT p.consumer_group, p."partition", p.position, p.last_commit_at,
+       (SELECT max(m."offset") + 1 FROM m WHERE m."partition" = p."partition") AS end_offset,
+       (SELECT count(*) FROM m WHERE m."partition" = p."partition" AND m."offset" >= p.position) AS lag
+FROM p
+"""
+
+PUBLISHED_MESSAGES_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, encode(doc) AS value, 'rsvp.replay' AS topic FROM rsvp_archive
+"""

@@ -10,6 +10,7 @@ from ..operators import evaluation as E
 from ..operators import model as Mdl
 from ..session import scratch_path
 from . import common, training
+from .feed import ARCHIVE_FIELDS_SQL, SPLIT_SQL, TRAINING_TABLE_SQL
 
 
 def fit_response_classifier(spark: SparkSession, folder: str, **params) -> DataFrame:
@@ -86,3 +87,85 @@ def score_archive_batch(spark: SparkSession, folder: str, model_id: str | None =
     rows = rows.filter(F.col("group_lat").isNotNull() & F.col("group_lon").isNotNull())
     scored = model.score(rows).select("_id", "rsvp_id", "response", "probability", "prediction")
     return common.materialize(scored, name="scored-archive")
+
+
+# Reference SQL (DuckDB) for the model jobs, built on the feature-table SQL.
+
+_NEWEST_MODEL_SQL = """
+SELECT * FROM saved_models ORDER BY created_at DESC, model_id DESC LIMIT 1
+"""
+
+# Margin of a feature row under a model: coefficients[i] times the column
+# named by feature_cols[i], plus the intercept.
+_MARGIN_SQL = """
+m.intercept + (SELECT sum(x.c * CASE x.f WHEN 'group_lat' THEN t.group_lat WHEN 'group_lon' THEN t.group_lon END)
+               FROM (SELECT unnest(m.coefficients) AS c, unnest(m.feature_cols) AS f) x)
+"""
+
+SCORED_TEST_SQL = f"""
+WITH f AS ({TRAINING_TABLE_SQL}), s AS ({SPLIT_SQL}),
+t AS (SELECT f.* FROM f JOIN s USING (_id) WHERE s.split = 'test'),
+m AS ({_NEWEST_MODEL_SQL}),
+g AS (SELECT t._id, t.label, {_MARGIN_SQL} AS margin, m.threshold FROM t, m)
+SELECT _id, label, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
+       CASE WHEN 1.0 / (1.0 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END AS prediction
+FROM g
+"""
+
+RELOADED_MODEL_SCORES_SQL = f"""
+SELECT _id, probability, prediction FROM ({SCORED_TEST_SQL})
+"""
+
+EXACT_AUC_SQL = f"""
+WITH s AS ({SCORED_TEST_SQL}),
+g AS (SELECT margin, count(*) FILTER (WHERE label = 1.0) AS p, count(*) FILTER (WHERE label = 0.0) AS n
+      FROM s GROUP BY margin),
+c AS (SELECT margin, p, n,
+             coalesce(sum(n) OVER (ORDER BY margin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g),
+t AS (SELECT sum(p) AS n_pos, sum(n) AS n_neg, sum(p * (below + 0.5 * n)) AS u FROM c)
+SELECT 'areaUnderROC' AS metric, true AS larger_is_better, CAST(n_pos AS BIGINT) AS n_pos,
+       CAST(n_neg AS BIGINT) AS n_neg,
+       CASE WHEN n_pos = 0 OR n_neg = 0 THEN NULL ELSE u / (n_pos * n_neg) END AS value
+FROM t
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH s AS ({SCORED_TEST_SQL}),
+cells AS (SELECT * FROM (VALUES (0.0, 0.0), (0.0, 1.0), (1.0, 0.0), (1.0, 1.0)) v(label, prediction))
+SELECT cells.label, cells.prediction, count(s._id) AS n
+FROM cells LEFT JOIN s ON s.label = cells.label AND s.prediction = cells.prediction
+GROUP BY cells.label, cells.prediction
+"""
+
+ARCHIVE_SCORES_SQL = f"""
+WITH t AS ({ARCHIVE_FIELDS_SQL}), m AS ({_NEWEST_MODEL_SQL}),
+g AS (SELECT t._id, t.rsvp_id, t.response, {_MARGIN_SQL} AS margin, m.threshold
+      FROM t, m WHERE t.group_lat IS NOT NULL AND t.group_lon IS NOT NULL)
+SELECT _id, rsvp_id, response, 1.0 / (1.0 + exp(-margin)) AS probability,
+       CASE WHEN 1.0 / (1.0 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END AS prediction
+FROM g
+"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH f AS ({TRAINING_TABLE_SQL}), s AS ({SPLIT_SQL}),
+t AS (SELECT f.* FROM f JOIN s USING (_id) WHERE s.split = 'test'),
+sc AS (SELECT m.model_id, m.created_at, t.label, {_MARGIN_SQL} AS margin, m.threshold
+       FROM t, saved_models m),
+g AS (SELECT model_id, margin, count(*) FILTER (WHERE label = 1.0) AS p,
+             count(*) FILTER (WHERE label = 0.0) AS n FROM sc GROUP BY model_id, margin),
+c AS (SELECT model_id, p, n,
+             coalesce(sum(n) OVER (PARTITION BY model_id ORDER BY margin
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g),
+auc AS (SELECT model_id, CASE WHEN sum(p) = 0 OR sum(n) = 0 THEN NULL
+                              ELSE sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
+        FROM c GROUP BY model_id),
+acc AS (SELECT model_id, created_at, count(*) AS n_test,
+               avg(CASE WHEN (CASE WHEN 1.0 / (1.0 + exp(-margin)) > threshold THEN 1.0 ELSE 0.0 END) = label
+                        THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM sc GROUP BY model_id, created_at)
+SELECT acc.model_id, acc.created_at, acc.n_test, auc.auc, acc.accuracy,
+       CAST(rank() OVER (ORDER BY auc.auc DESC NULLS LAST) AS INTEGER) AS rank
+FROM acc JOIN auc USING (model_id)
+"""

@@ -146,3 +146,11 @@ def resume_online_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         run_to_end(learner.start_learner(stream, work, f"{work}/checkpoint", None))
     weights = spark.read.parquet(f"{work}/weights")
     return weights.select("batch_id", "w_lat", "w_lon", "n_rows", "iterations")
+
+
+# Reference SQL (DuckDB): the topic read from its earliest offset is the
+# table's rows of that topic, unchanged.
+LIVE_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM rsvp_messages WHERE topic = 'rsvp.live'
+"""
