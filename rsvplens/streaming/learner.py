@@ -53,7 +53,10 @@ def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms:
         predicted = O.predict_with_weights(points, weights, before=predict_before)
         write_batch_folder(predicted.select("partition", "offset", "batch_id", "label", "prediction"),
                            f"{state_dir}/predictions", epoch)
-        (pair_lines(spark.read.parquet(f"{state_dir}/predictions/epoch={epoch}"))
+        # One text folder per 5-second batch: rows are hashed by batch first,
+        # so each folder is written by a single task as a single file.
+        lines = pair_lines(spark.read.parquet(f"{state_dir}/predictions/epoch={epoch}"))
+        (lines.repartition(spark.sparkContext.defaultParallelism, "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").text(f"{state_dir}/pairs"))
     finally:

@@ -35,7 +35,7 @@ def _cuts(live):
 def test_archiver_restart_and_replay(spark, live, workdir):
     inbox, out, ckpt = f"{workdir}/inbox", f"{workdir}/out", f"{workdir}/ckpt"
     c0, c1, c2, c3 = _cuts(live)
-    source = TopicSource("files", inbox, max_per_trigger=1)
+    source = TopicSource("files", inbox)
     for lo, hi in ((c0, c1), (c1, c3)):
         _stage(live, inbox, lo, hi)
         run_to_end(archiver.start_archiver(read_messages(spark, source), out, ckpt, None))
@@ -49,7 +49,7 @@ def test_archiver_restart_and_replay(spark, live, workdir):
     # Replaying a batch id (a crash after writing, before the commit) with the
     # same input leaves one copy of its rows.
     b = O.time_batch_id()
-    first = live.filter((b >= c0) & (b < c1))
+    first = live.filter((F.col("topic") == "rsvp.live") & (b >= c0) & (b < c1))
     before = sorted(tuple(r) for r in spark.read.parquet(f"{out}/archive").collect())
     archiver.archive_batch(first, 0, out)
     archiver.archive_batch(first, 0, out)
