@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from ..functions import payload as P
-from ..schema import RECORD, RECORD_FIELDS
-from .messages import label_if_yes, label_unless_no
+from ..schema import GROUP, MEMBER, RECORD, RECORD_FIELDS
+from .messages import emit_where, label_if_yes, label_unless_no
 
 FEATURES = ["group_lat", "group_lon"]
 
@@ -24,25 +26,48 @@ def load_archive_typed(archive: DataFrame) -> DataFrame:
         "_id", *[F.col("_rec").getField(n).alias(n) for n in RECORD_FIELDS])
 
 
+def record_subset(fields: dict[str, list[str] | None]) -> T.StructType:
+    """The record schema narrowed to some top-level fields (and, for structs,
+    some of their leaves), in record order. Reading fewer fields gives the
+    same values for them: each leaf is typed on its own."""
+    out = []
+    for f in RECORD.fields:
+        if f.name not in fields:
+            continue
+        leaves = fields[f.name]
+        if leaves is None or not isinstance(f.dataType, T.StructType):
+            out.append(f)
+        else:
+            out.append(T.StructField(f.name, T.StructType([x for x in f.dataType.fields if x.name in leaves])))
+    return T.StructType(out)
+
+
+def parse_documents(archive: DataFrame, schema: T.StructType) -> DataFrame:
+    """`_id` and the fields of `schema` read from each document, parsed once."""
+    rec = F.from_json(F.col("doc"), schema, P.STRICT_JSON)
+    return archive.select("_id", rec.alias("_rec")).select(
+        "_id", *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields])
+
+
+_FEATURE_FIELDS = record_subset({"group": ["group_city", "group_lat", "group_lon"],
+                                 "response": None, "rsvp_id": None})
+
+
 def build_training_table(archive: DataFrame) -> DataFrame:
     """Labelled feature rows: one per archive row with city, both coordinates
     and a response; label 0.0 only for exactly 'no'.
 
-    Only the three group leaves, the response and the id are projected, so the
-    rest of the record is never materialised.
+    Only the three group leaves, the response and the id are parsed, and rows
+    are kept through `emit_where`, so each document is parsed once.
     """
-    typed = load_archive_typed(archive)
-    rows = typed.select(
-        "_id", "rsvp_id",
-        F.col("group.group_city").alias("group_city"),
-        F.col("group.group_lat").alias("group_lat"),
-        F.col("group.group_lon").alias("group_lon"),
-        "response")
-    complete = (F.col("group_city").isNotNull() & F.col("group_lat").isNotNull()
-                & F.col("group_lon").isNotNull() & F.col("response").isNotNull())
-    return rows.filter(complete).select(
-        "_id", "rsvp_id", "group_city", "group_lat", "group_lon",
-        label_unless_no(F.col("response")).alias("label"))
+    rows = parse_documents(archive, _FEATURE_FIELDS)
+    g = F.col("group")
+    complete = (g.getField("group_city").isNotNull() & g.getField("group_lat").isNotNull()
+                & g.getField("group_lon").isNotNull() & F.col("response").isNotNull())
+    return emit_where(rows, complete, [
+        "_id", "rsvp_id", g.getField("group_city").alias("group_city"),
+        g.getField("group_lat").alias("group_lat"), g.getField("group_lon").alias("group_lon"),
+        label_unless_no(F.col("response")).alias("label")])
 
 
 def split_bucket(rsvp_id, seed: int = 42):
@@ -70,12 +95,12 @@ def assemble_features(features: DataFrame, cols: list[str] = FEATURES) -> DataFr
 def label_rule_disagreements(archive: DataFrame) -> DataFrame:
     """Rows whose response is neither exactly 'yes' nor exactly 'no': the batch
     rule calls them 1.0 and the online rule 0.0."""
-    typed = load_archive_typed(archive).select("_id", "rsvp_id", "response")
+    typed = parse_documents(archive, record_subset({"response": None, "rsvp_id": None}))
     third = F.col("response").isNotNull() & ~F.col("response").isin("yes", "no")
-    return typed.filter(third).select(
+    return emit_where(typed, third, [
         "_id", "rsvp_id", "response",
         label_unless_no(F.col("response")).alias("batch_label"),
-        label_if_yes(F.col("response")).alias("online_label"))
+        label_if_yes(F.col("response")).alias("online_label")])
 
 
 def profile_response_values(archive: DataFrame) -> DataFrame:
@@ -133,8 +158,8 @@ def infer_archive_schema(archive: DataFrame) -> DataFrame:
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("other")))
-    leaves = (nodes.filter(~t.startswith("OBJECT") & ~t.startswith("ARRAY"))
-              .select("_id", "path", kind.alias("kind")))
+    leaves = emit_where(nodes, ~t.startswith("OBJECT") & ~t.startswith("ARRAY"),
+                        ["_id", "path", kind.alias("kind")])
     # One row per (document, path) first, so a path repeated inside arrays
     # counts its document once; both aggregations combine map-side.
     per_doc = leaves.groupBy("path", "_id").agg(

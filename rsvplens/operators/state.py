@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .messages import emit_where
+
 STATE_COLUMNS = ["rsvp_id", "m_time", "response", "group_id", "member_id", "source", "versions"]
 
 
@@ -20,18 +22,24 @@ def state_records(archive_typed: DataFrame | None = None, live_records: DataFram
             F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
             F.col("_id")))
     if live_records is not None:
-        live = live_records.filter(~F.col("corrupt"))
-        parts.append(live.select(
+        parts.append(live_records.select(
             F.concat(F.lit("l:"), F.col("partition").cast("string"), F.lit(":"),
                      F.col("offset").cast("string")).alias("record_key"),
             "rsvp_id", "m_time", "response",
             F.col("group.group_id").alias("group_id"), F.col("member.member_id").alias("member_id"),
             F.lit("live").alias("source"), F.lit(1).alias("_live"), "partition", "offset",
-            F.lit(None).cast("string").alias("_id")))
-    out = parts[0]
-    for p in parts[1:]:
+            F.lit(None).cast("string").alias("_id"), "corrupt"))
+    kept = []
+    for p in parts:
+        ok = F.col("rsvp_id").isNotNull() & F.col("m_time").isNotNull()
+        if "corrupt" in p.columns:
+            ok = ok & ~F.col("corrupt")
+        cols = [c for c in p.columns if c != "corrupt"]
+        kept.append(emit_where(p, ok, cols))
+    out = kept[0]
+    for p in kept[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("rsvp_id").isNotNull() & F.col("m_time").isNotNull())
+    return out
 
 
 def current_state(records: DataFrame) -> DataFrame:
@@ -52,6 +60,11 @@ def current_state(records: DataFrame) -> DataFrame:
                       F.col("_w.source").alias("source"), "versions")
 
 
+# Record fields the state needs; archive documents are parsed for these only.
+STATE_FIELDS = {"group": ["group_id"], "member": ["member_id"], "m_time": None,
+                "response": None, "rsvp_id": None}
+
+
 def merge_rsvp_state(archive_typed: DataFrame, live_records: DataFrame) -> DataFrame:
     """State table from archived rows and parsed live messages."""
     return current_state(state_records(archive_typed, live_records))

@@ -111,8 +111,8 @@ def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_rsvp_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per RSVP id from the archive and the live messages."""
     from ..operators import state as St
-    return St.merge_rsvp_state(A.load_archive_typed(common.archive(spark, folder)),
-                               M.parse_rsvp_records(common.messages(spark, folder)))
+    archived = A.parse_documents(common.archive(spark, folder), A.record_subset(St.STATE_FIELDS))
+    return St.merge_rsvp_state(archived, M.parse_rsvp_records(common.messages(spark, folder)))
 
 
 def publish_archive_to_topic(spark: SparkSession, folder: str, topic: str = "rsvp.replay") -> DataFrame:

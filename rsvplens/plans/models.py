@@ -80,11 +80,13 @@ def compare_saved_models(spark: SparkSession, folder: str) -> DataFrame:
 def score_archive_batch(spark: SparkSession, folder: str, model_id: str | None = None) -> DataFrame:
     """Every archived document with both coordinates rescored by a registry
     model; the scored table is written and read back."""
+    from ..operators.messages import emit_where
     model = Mdl.select_registry_model(common.registry(spark, folder), model_id)
-    typed = A.load_archive_typed(common.archive(spark, folder))
-    rows = typed.select("_id", "rsvp_id", "response", F.col("group.group_lat").alias("group_lat"),
-                        F.col("group.group_lon").alias("group_lon"))
-    rows = rows.filter(F.col("group_lat").isNotNull() & F.col("group_lon").isNotNull())
+    typed = A.parse_documents(common.archive(spark, folder), A.record_subset(
+        {"group": ["group_lat", "group_lon"], "response": None, "rsvp_id": None}))
+    lat, lon = F.col("group.group_lat"), F.col("group.group_lon")
+    rows = emit_where(typed, lat.isNotNull() & lon.isNotNull(),
+                      ["_id", "rsvp_id", "response", lat.alias("group_lat"), lon.alias("group_lon")])
     scored = model.score(rows).select("_id", "rsvp_id", "response", "probability", "prediction")
     return common.materialize(scored, name="scored-archive")
 
