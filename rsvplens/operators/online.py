@@ -23,15 +23,22 @@ chunk travel to the next.
 from __future__ import annotations
 
 import math
+import sys
 import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+# The chunk learner runs in Python workers. Pickling this module's functions
+# by value ships them with the task, so executors need only NumPy and pandas,
+# not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 1e-3
@@ -162,10 +169,17 @@ def learn_online(reduced: DataFrame, start: tuple[float, float] = (0.0, 0.0), st
         return spark.read.parquet(out_path)
     chunks = max(1, math.ceil(n_reduced / rows_per_chunk))
     staged = f"{work}/reduced"
-    (reduced.repartitionByRange(chunks, "batch_id")
-     .withColumn("chunk", F.spark_partition_id())
-     .write.mode("overwrite").partitionBy("chunk").parquet(staged))
-    present = sorted(int(r["chunk"]) for r in spark.read.parquet(staged).select("chunk").distinct().collect())
+    if chunks == 1:
+        reduced.write.mode("overwrite").parquet(f"{staged}/chunk=0")
+        present = [0]
+    else:
+        # Range partitioning keeps every batch whole and the chunks in batch
+        # order; empty ranges simply produce no folder.
+        (reduced.repartitionByRange(chunks, "batch_id")
+         .withColumn("chunk", F.spark_partition_id())
+         .write.mode("overwrite").partitionBy("chunk").parquet(staged))
+        present = sorted(int(r["chunk"]) for r in
+                         spark.read.parquet(staged).select("chunk").distinct().collect())
     w = start
     for k in present:
         part = (spark.read.parquet(f"{staged}/chunk={k}")
