@@ -78,11 +78,22 @@ def split_bucket(rsvp_id, seed: int = 42):
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
-def split_train_test(features: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
+def split_train_test(features: DataFrame, fraction: float = 0.8, seed: int = 42,
+                     key: str | None = "rsvp_id") -> DataFrame:
     """Adds `bucket` and `split` ('train' when bucket < 100 * fraction, else
-    'test'; a null bucket is 'test')."""
+    'test'; a null bucket is 'test').
+
+    With a `key` the split is a hash of it, so it is repeatable, keeps all rows
+    of one key together and does not depend on partitioning. Without one,
+    rows are split at random with a seeded `rand` (repeatable only for the same
+    partitioning) and `bucket` is null.
+    """
     cut = int(round(fraction * 100))
-    bucket = split_bucket(F.col("rsvp_id"), seed)
+    if key is None:
+        draw = F.rand(seed)
+        return (features.withColumn("bucket", F.lit(None).cast("int"))
+                .withColumn("split", F.when(draw < fraction, F.lit("train")).otherwise(F.lit("test"))))
+    bucket = split_bucket(F.col(key), seed)
     return (features.withColumn("bucket", bucket)
             .withColumn("split", F.when(F.col("bucket") < cut, F.lit("train")).otherwise(F.lit("test"))))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
+from ..sources.archive import load_archive
 from ..sources.tables import read_table
 
 
@@ -13,7 +14,7 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "rsvp_archive"))
+    return spread(load_archive(spark, f"{folder.rstrip('/')}/rsvp_archive.parquet"))
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
