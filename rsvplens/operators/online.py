@@ -170,8 +170,11 @@ def learn_online(reduced: DataFrame, start: tuple[float, float] = (0.0, 0.0), st
     chunks = max(1, math.ceil(n_reduced / rows_per_chunk))
     staged = f"{work}/reduced"
     if chunks == 1:
-        reduced.write.mode("overwrite").parquet(f"{staged}/chunk=0")
-        present = [0]
+        # One chunk: learn straight from the reduced rows, no staging copy.
+        part = reduced.coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon")
+        part.mapInPandas(_chunk_learner(start, step, iterations, tol), WEIGHTS_SCHEMA) \
+            .write.mode("overwrite").parquet(f"{out_path}/chunk=0")
+        return spark.read.parquet(out_path).drop("chunk")
     else:
         # Range partitioning keeps every batch whole and the chunks in batch
         # order; empty ranges simply produce no folder.

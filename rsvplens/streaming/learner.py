@@ -33,12 +33,25 @@ def pair_lines(predicted: DataFrame) -> DataFrame:
 
 
 def stored_weights(spark: SparkSession, state_dir: str, before_epoch: int) -> DataFrame | None:
+    """Weights of all batches learned by micro-batches before `before_epoch`."""
     path = f"{state_dir}/weights"
     if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col("epoch") < before_epoch)
 
 
+def start_weights(spark: SparkSession, state_dir: str, epoch: int) -> tuple[float, float]:
+    """Weights to start micro-batch `epoch` from: the one-row pointer written
+    by the previous micro-batch (micro-batch ids are consecutive), else the
+    newest stored batch before it, else (0, 0)."""
+    pointer = f"{state_dir}/latest/epoch={epoch - 1}"
+    if epoch > 0 and path_exists(spark, pointer):
+        row = spark.read.parquet(pointer).first()
+        if row is not None:
+            return float(row["w_lat"]), float(row["w_lon"])
+    return O.latest_weights(stored_weights(spark, state_dir, epoch))
+
+
 def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms: int = 5000,
                       predict_before: bool = False) -> None:
     spark = batch.sparkSession
@@ -46,10 +59,13 @@ def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms:
     try:
         write_batch_folder(M.rejects_of(view), f"{state_dir}/rejects", epoch)
         points = M.points_of(view).withColumn("batch_id", O.time_batch_id("timestamp", interval_ms))
-        start = O.latest_weights(stored_weights(spark, state_dir, epoch))
+        start = start_weights(spark, state_dir, epoch)
         weights = O.learn_online(O.reduce_batches(points), start,
                                  work_dir=f"{state_dir}/work/epoch={epoch}",
                                  out_path=f"{state_dir}/weights/epoch={epoch}")
+        latest = O.latest_weights(weights, start)
+        (spark.createDataFrame([latest], "w_lat double, w_lon double").coalesce(1)
+         .write.mode("overwrite").parquet(f"{state_dir}/latest/epoch={epoch}"))
         predicted = O.predict_with_weights(points, weights, before=predict_before)
         write_batch_folder(predicted.select("partition", "offset", "batch_id", "label", "prediction"),
                            f"{state_dir}/predictions", epoch)
