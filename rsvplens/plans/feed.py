@@ -121,7 +121,7 @@ def publish_archive_to_topic(spark: SparkSession, folder: str, topic: str = "rsv
     return as_messages(common.archive(spark, folder), "doc", topic)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what some
+# Result SQL (DuckDB, tables as views under their names) stating what some
 # of the jobs above return; the tests compare the jobs with it.
 
 # A typed leaf as JSON-aware SQL: strings as text, other non-null values as

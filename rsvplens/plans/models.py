@@ -91,7 +91,7 @@ def score_archive_batch(spark: SparkSession, folder: str, model_id: str | None =
     return common.materialize(scored, name="scored-archive")
 
 
-# Reference SQL (DuckDB) for the model jobs, built on the feature-table SQL.
+# Result SQL (DuckDB) for the model jobs, built on the feature-table SQL.
 
 _NEWEST_MODEL_SQL = """
 SELECT * FROM saved_models ORDER BY created_at DESC, model_id DESC LIMIT 1

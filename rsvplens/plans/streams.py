@@ -148,7 +148,7 @@ def resume_online_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return weights.select("batch_id", "w_lat", "w_lon", "n_rows", "iterations")
 
 
-# Reference SQL (DuckDB): the topic read from its earliest offset is the
+# Result SQL (DuckDB): the topic read from its earliest offset is the
 # table's rows of that topic, unchanged.
 LIVE_TOPIC_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"

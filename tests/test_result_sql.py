@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL kept beside them, run in DuckDB."""
+"""Jobs compared with the result SQL kept beside them, run in DuckDB."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duck(folder: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, scale, name):
+def test_job_matches_result_sql(spark, scale, name):
     job, sql = PAIRS[name]
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder).collect(), duck(folder).execute(sql).fetchall())
