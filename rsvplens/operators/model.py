@@ -10,6 +10,7 @@ streaming queries.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -102,21 +103,54 @@ def model_from_pipeline(pm: PipelineModel, model_id: str | None = None) -> Respo
 
 
 def fit_classifier(train: DataFrame, cols: list[str] = FEATURES, label_col: str = "label",
-                   **params) -> tuple[PipelineModel, int]:
-    """Fits the pipeline on `train` and counts its rows.
-
-    The training rows are persisted first: the optimiser passes over them once
-    per iteration and the count reuses the same cached blocks.
+                   **params) -> tuple[ResponseModel, int]:
+    """Fits the elastic-net logistic model on `train`; returns it with the
+    number of training rows.
+
+    With few features, many rows share the same (features, label). The rows
+    are first reduced to those distinct points with a count, combined
+    map-side, so the optimiser iterates over a table whose size is bounded by
+    the distinct points rather than the rows. The objective is unchanged:
+
+    * the weighted mean log-loss over the points equals the mean over rows;
+    * the penalty r * (a * sum |s_j w_j| + (1 - a) / 2 * sum (s_j w_j)^2) uses
+      s_j, the sample standard deviation of feature j over the rows, computed
+      exactly from the points. Features are divided by s_j and fitted without
+      further standardisation, so the penalty applies to s_j * w_j; the
+      fitted weights are divided by s_j again. A constant feature gets weight 0.
     """
-    data = train.select(*cols, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = {**DEFAULT_PARAMS, **params}
+    threshold = settings.pop("threshold")
+    settings.pop("standardization", None)
+    points = (train.groupBy(*[F.col(c).cast("double").alias(c) for c in cols],
+                            F.col(label_col).cast("double").alias("_label"))
+              .agg(F.count(F.lit(1)).cast("double").alias("_n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        n_rows = data.count()
+        n_rows = int(points.agg(F.sum("_n")).first()[0] or 0)
         if n_rows == 0:
             raise ValueError("no training rows")
-        pm = fit_pipeline(data, cols, label_col, **params)
+        means = points.agg(*[(F.sum(F.col(c) * F.col("_n")) / n_rows).alias(c) for c in cols]).first()
+        sq = points.agg(*[F.sum(F.col("_n") * (F.col(c) - F.lit(means[c])) ** 2).alias(c) for c in cols]).first()
+        scales = {c: math.sqrt(sq[c] / (n_rows - 1)) if n_rows > 1 else 0.0 for c in cols}
+        used = [c for c in cols if scales[c] > 0]
+        coefficients = {c: 0.0 for c in cols}
+        if used:
+            scaled = points.select(*[(F.col(c) / F.lit(scales[c])).alias(c) for c in used], "_label", "_n")
+            assembler = VectorAssembler(inputCols=used, outputCol="_features")
+            lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_n",
+                                    standardization=False, **settings)
+            fitted = lr.fit(assembler.transform(scaled))
+            for c, w in zip(used, fitted.coefficients):
+                coefficients[c] = float(w) / scales[c]
+            intercept = float(fitted.intercept)
+        else:
+            rate = points.agg(F.sum(F.col("_label") * F.col("_n"))).first()[0] / n_rows
+            intercept = math.log(rate / (1 - rate)) if 0 < rate < 1 else 0.0
     finally:
-        data.unpersist()
-    return pm, n_rows
+        points.unpersist()
+    model = ResponseModel(tuple(cols), tuple(coefficients[c] for c in cols), intercept, float(threshold))
+    return model, n_rows
 
 
 def fit_summary(spark: SparkSession, model: ResponseModel, n_rows: int) -> DataFrame:

@@ -43,6 +43,9 @@ STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 1e-3
 
+# Weights tables up to this many rows (about 40 bytes each) are broadcast.
+BROADCAST_WEIGHTS_LIMIT = 2_000_000
+
 WEIGHTS_SCHEMA = ("batch_id bigint, w_lat double, w_lon double, n_rows bigint, iterations int, "
                   "prev_w_lat double, prev_w_lon double")
 
@@ -207,13 +210,17 @@ def predict_with_weights(points: DataFrame, weights: DataFrame, before: bool = F
     """Adds `prediction`: 1.0 when w . x > 0 for the weights reached after the
     row's own batch (or before it, when `before` is set), else 0.0.
 
-    The weights table has one row per batch; the join lets adaptive execution
-    broadcast it when its measured size is small and shuffle both sides on
-    batch_id otherwise.
+    The weights table has one row per batch (a written table, so counting it
+    is cheap). Below `BROADCAST_WEIGHTS_LIMIT` rows it is broadcast, so no
+    point is shuffled and a batch holding a third of all rows costs nothing
+    extra; beyond it both sides are shuffled on batch_id and adaptive
+    execution splits skewed partitions.
     """
     wl, wo = ("prev_w_lat", "prev_w_lon") if before else ("w_lat", "w_lon")
-    joined = points.join(weights.select("batch_id", F.col(wl).alias("_wl"), F.col(wo).alias("_wo")),
-                         "batch_id", "left")
+    side = weights.select("batch_id", F.col(wl).alias("_wl"), F.col(wo).alias("_wo"))
+    if weights.count() <= BROADCAST_WEIGHTS_LIMIT:
+        side = F.broadcast(side)
+    joined = points.join(side, "batch_id", "left")
     margin = F.col("_wl") * F.col("group_lat") + F.col("_wo") * F.col("group_lon")
     return joined.withColumn("prediction", (F.coalesce(margin, F.lit(0.0)) > 0).cast("double")) \
         .drop("_wl", "_wo")

@@ -16,8 +16,8 @@ from .feed import ARCHIVE_FIELDS_SQL, SPLIT_SQL, TRAINING_TABLE_SQL
 def fit_response_classifier(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Elastic-net logistic weights fitted on the training split."""
     feats = training.split_feature_table(common.archive(spark, folder))
-    pm, n = Mdl.fit_classifier(feats.filter(F.col("split") == "train"), **params)
-    return Mdl.fit_summary(spark, Mdl.model_from_pipeline(pm), n)
+    model, n = Mdl.fit_classifier(feats.filter(F.col("split") == "train"), **params)
+    return Mdl.fit_summary(spark, model, n)
 
 
 def fit_on_full_archive(spark: SparkSession, folder: str, model_path: str | None = None,
@@ -25,9 +25,9 @@ def fit_on_full_archive(spark: SparkSession, folder: str, model_path: str | None
     """The production model fitted on every feature row and saved for the
     stream scorer (features [group_lat, group_lon], threshold 0.1)."""
     feats = common.materialize(A.build_training_table(common.archive(spark, folder)), name="features")
-    pm, n = Mdl.fit_classifier(feats, **params)
-    Mdl.save_model(spark, pm, model_path or scratch_path(spark, "model"), overwrite)
-    return Mdl.fit_summary(spark, Mdl.model_from_pipeline(pm), n)
+    model, n = Mdl.fit_classifier(feats, **params)
+    Mdl.save_model(spark, model, model_path or scratch_path(spark, "model"), overwrite)
+    return Mdl.fit_summary(spark, model, n)
 
 
 def train_response_model(spark: SparkSession, folder: str, model_path: str | None = None,

@@ -26,10 +26,9 @@ def train_and_evaluate(archive: DataFrame, model_path: str | None = None, overwr
     feats = split_feature_table(archive)
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
-    pm, n_train = Mdl.fit_classifier(train, **params)
-    model = Mdl.model_from_pipeline(pm)
+    model, n_train = Mdl.fit_classifier(train, **params)
     if model_path:
-        Mdl.save_model(spark, pm, model_path, overwrite)
+        Mdl.save_model(spark, model, model_path, overwrite)
     metric = E.evaluate_auc(model.score(test, keep_margin=True), "margin", "label", 0).first()
     n_test = metric["n_pos"] + metric["n_neg"]
     return spark.createDataFrame(
