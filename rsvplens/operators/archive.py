@@ -135,23 +135,6 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: str | None = None) -> Dat
     return df.orderBy(order_by).limit(n) if order_by else df.limit(n)
 
 
-# Every scalar in each document with its path; nodes are expanded level by
-# level with variant_explode until only scalars remain.
-_SCHEMA_PATHS_SQL = """
-WITH RECURSIVE nodes(_id, path, v) AS (
-  SELECT _id, CAST('' AS STRING), try_parse_json(doc) FROM {docs}
-  UNION ALL
-  SELECT n._id,
-         CASE WHEN e.key IS NULL THEN concat(n.path, '[]')
-              WHEN n.path = '' THEN e.key
-              ELSE concat(n.path, '.', e.key) END,
-         e.value
-  FROM nodes n, LATERAL variant_explode(n.v) e
-)
-SELECT _id, path, schema_of_variant(v) AS t FROM nodes
-"""
-
-
 def infer_archive_schema(archive: DataFrame) -> DataFrame:
     """Every leaf path of the documents, the type covering its values and the
     number of documents holding a non-null scalar there.
@@ -159,37 +142,30 @@ def infer_archive_schema(archive: DataFrame) -> DataFrame:
     Types: all integral numbers give bigint, numbers with a fraction or
     exponent double, all strings string, all booleans boolean, any other mix
     string, only nulls null. Arrays add '[]' to the path.
+
+    Each document yields its distinct leaf paths with a bit mask of kinds (see
+    `json_paths`); the masks are OR-ed and the documents counted per path, both
+    combined map-side, so the shuffle carries one row per path and partition.
     """
-    spark = archive.sparkSession
-    nodes = spark.sql(_SCHEMA_PATHS_SQL, docs=archive.select("_id", "doc"))
-    t = F.col("t")
-    kind = (F.when(t == "VOID", F.lit("null"))
-            .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("int"))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("frac"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .otherwise(F.lit("other")))
-    leaves = emit_where(nodes, ~t.startswith("OBJECT") & ~t.startswith("ARRAY"),
-                        ["_id", "path", kind.alias("kind")])
-    # One row per (document, path) first, so a path repeated inside arrays
-    # counts its document once; both aggregations combine map-side.
-    per_doc = leaves.groupBy("path", "_id").agg(
-        *[F.max((F.col("kind") == k).cast("int")).alias(k)
-          for k in ("null", "int", "frac", "string", "boolean", "other")])
-    per_doc = per_doc.withColumn(
-        "scalar", F.greatest(*[F.col(k) for k in ("int", "frac", "string", "boolean", "other")]))
-    agg = per_doc.groupBy("path").agg(
-        *[F.max(k).alias(k) for k in ("int", "frac", "string", "boolean", "other")],
-        F.sum("scalar").cast("bigint").alias("docs"))
-    numbers = F.col("int") + F.col("frac")
-    kinds = numbers.cast("boolean").cast("int") + F.col("string") + F.col("boolean") + F.col("other")
-    dtype = (F.when(kinds == 0, F.lit("null"))
-             .when(kinds > 1, F.lit("string"))
-             .when(F.col("frac") == 1, F.lit("double"))
-             .when(F.col("int") == 1, F.lit("bigint"))
-             .when(F.col("boolean") == 1, F.lit("boolean"))
+    from ..functions import json_paths as J
+    leaves = archive.select(F.explode(J.leaf_paths(F.col("doc"))).alias("e")).select("e.path", "e.mask")
+    non_null = F.col("mask").bitwiseAND(F.lit(~J.NULL & 0xFF)) != 0
+    agg = leaves.groupBy("path").agg(F.bit_or("mask").alias("kinds"),
+                                     F.count(F.when(non_null, 1)).alias("docs"))
+    k = F.col("kinds")
+
+    def has(bit):
+        return k.bitwiseAND(F.lit(bit)) != 0
+
+    numbers = has(J.INTEGRAL) | has(J.FRACTION)
+    n_kinds = (numbers.cast("int") + has(J.STRING).cast("int") + has(J.BOOLEAN).cast("int"))
+    dtype = (F.when(n_kinds == 0, F.lit("null"))
+             .when(n_kinds > 1, F.lit("string"))
+             .when(has(J.FRACTION), F.lit("double"))
+             .when(has(J.INTEGRAL), F.lit("bigint"))
+             .when(has(J.BOOLEAN), F.lit("boolean"))
              .otherwise(F.lit("string")))
-    return agg.select("path", dtype.alias("type"), "docs")
+    return agg.select("path", dtype.alias("type"), F.col("docs").cast("bigint").alias("docs"))
 
 
 def sampled_schema_inference(archive: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
