@@ -127,10 +127,12 @@ def fit_classifier(train: DataFrame, cols: list[str] = FEATURES, label_col: str
               .agg(F.count(F.lit(1)).cast("double").alias("_n"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        n_rows = int(points.agg(F.sum("_n")).first()[0] or 0)
+        totals = points.agg(F.sum("_n").alias("_n"),
+                            *[F.sum(F.col(c) * F.col("_n")).alias(c) for c in cols]).first()
+        n_rows = int(totals["_n"] or 0)
         if n_rows == 0:
             raise ValueError("no training rows")
-        means = points.agg(*[(F.sum(F.col(c) * F.col("_n")) / n_rows).alias(c) for c in cols]).first()
+        means = {c: totals[c] / n_rows for c in cols}
         sq = points.agg(*[F.sum(F.col("_n") * (F.col(c) - F.lit(means[c])) ** 2).alias(c) for c in cols]).first()
         scales = {c: math.sqrt(sq[c] / (n_rows - 1)) if n_rows > 1 else 0.0 for c in cols}
         used = [c for c in cols if scales[c] > 0]

@@ -70,22 +70,25 @@ def merge_rsvp_state(archive_typed: DataFrame, live_records: DataFrame) -> DataF
     return current_state(state_records(archive_typed, live_records))
 
 
-def bucket_of(rsvp_id, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(rsvp_id), F.lit(buckets)).cast("int")
+def bucket_of(rsvp_id, block_size: int) -> F.Column:
+    """Block of consecutive ids an RSVP belongs to."""
+    return F.floor(rsvp_id / F.lit(block_size)).cast("bigint")
 
 
-def upsert_state(spark, state_dir: str, records: DataFrame, buckets: int = 64) -> DataFrame:
+def upsert_state(spark, state_dir: str, records: DataFrame, block_size: int = 1_000_000) -> DataFrame:
     """Merge `records` (see `state_records`) into the state kept under
-    `state_dir`, rewriting only the hash buckets of rsvp_id that they touch.
+    `state_dir`, rewriting only the blocks of rsvp_id that they touch.
 
     The folder holds `records/` (every record seen, by identity) and `state/`
-    (one row per rsvp_id), both partitioned by the same bucket. A merge
-    recomputes the touched buckets from their records and overwrites those
-    bucket folders only, so re-running a merge leaves the table unchanged.
+    (one row per rsvp_id), both partitioned by blocks of `block_size`
+    consecutive ids. Ids grow over time and revisions reuse recent ones, so a
+    merge touches few, recent blocks; it recomputes them from their records
+    and overwrites those block folders only, so re-running a merge leaves the
+    table unchanged. The block size is fixed when the table is created.
     """
     from ..session import path_exists
     rec_path, state_path = f"{state_dir}/records", f"{state_dir}/state"
-    incoming = records.withColumn("bucket", bucket_of(F.col("rsvp_id"), buckets))
+    incoming = records.withColumn("bucket", bucket_of(F.col("rsvp_id"), block_size))
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return spark.read.parquet(state_path) if path_exists(spark, state_path) else None
@@ -101,7 +104,7 @@ def upsert_state(spark, state_dir: str, records: DataFrame, buckets: int = 64) -
     merged = spark.read.parquet(staged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(rec_path))
-    state = current_state(merged).withColumn("bucket", bucket_of(F.col("rsvp_id"), buckets))
+    state = current_state(merged).withColumn("bucket", bucket_of(F.col("rsvp_id"), block_size))
     (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(state_path))
     return spark.read.parquet(state_path).select(*STATE_COLUMNS)

@@ -35,6 +35,14 @@ def materialize(df: DataFrame, path: str | None = None, name: str = "table") ->
     return spark.read.parquet(target)
 
 
+def append_batch(df: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
+    """Append `df` to `table` as batch `batch_id` (its own folder, replaced if
+    the batch is written again) and return the batch as read back."""
+    path = f"{table}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Parse-heavy inputs read as fewer splits than the session has cores (a
     few large files) are spread round-robin over the cores; inputs that are

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import archive as A
 from ..operators import messages as M
 from ..operators import positions as Pos
+from ..session import scratch_path
 from . import common
 
 
@@ -21,9 +22,11 @@ def parse_rsvp_records(spark: SparkSession, folder: str) -> DataFrame:
     return M.parse_rsvp_records(common.messages(spark, folder))
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Live messages that are not one JSON object, with the reason."""
-    return M.quarantine_bad_messages(common.messages(spark, folder))
+def quarantine_bad_messages(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Live messages that are not one JSON object, with the reason, appended
+    to the quarantine table (default: a new one in the checkpoint root)."""
+    bad = M.quarantine_bad_messages(common.messages(spark, folder))
+    return common.append_batch(bad, table or scratch_path(spark, "quarantine"))
 
 
 def validate_record_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +50,11 @@ def online_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     return M.online_labeled_points(common.messages(spark, folder))
 
 
-def online_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Live messages the online learner cannot use, with the reason."""
-    return M.online_rejects(common.messages(spark, folder))
+def online_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Live messages the online learner cannot use, with the reason, appended
+    to the rejects table (default: a new one in the checkpoint root)."""
+    rejects = M.online_rejects(common.messages(spark, folder))
+    return common.append_batch(rejects, table or scratch_path(spark, "rejects"))
 
 
 def load_archive_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,11 +113,16 @@ def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     return Pos.consumer_lag(common.commits(spark, folder), common.messages(spark, folder))
 
 
-def upsert_rsvp_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state per RSVP id from the archive and the live messages."""
+def upsert_rsvp_state(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Current state per RSVP id: the archive is merged into the state table,
+    then the live messages; each merge rewrites only the key buckets it
+    touches, and merging the same records again changes nothing."""
     from ..operators import state as St
+    target = state_dir or scratch_path(spark, "state")
     archived = A.parse_documents(common.archive(spark, folder), A.record_subset(St.STATE_FIELDS))
-    return St.merge_rsvp_state(archived, M.parse_rsvp_records(common.messages(spark, folder)))
+    St.upsert_state(spark, target, St.state_records(archive_typed=archived))
+    live = M.parse_rsvp_records(common.messages(spark, folder))
+    return St.upsert_state(spark, target, St.state_records(live_records=live))
 
 
 def publish_archive_to_topic(spark: SparkSession, folder: str, topic: str = "rsvp.replay") -> DataFrame:

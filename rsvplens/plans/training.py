@@ -29,7 +29,10 @@ def train_and_evaluate(archive: DataFrame, model_path: str | None = None, overwr
     model, n_train = Mdl.fit_classifier(train, **params)
     if model_path:
         Mdl.save_model(spark, model, model_path, overwrite)
-    metric = E.evaluate_auc(model.score(test, keep_margin=True), "margin", "label", 0).first()
+    # The hold-out rows are scored once (margin, probability, class) and kept
+    # beside the model; the evaluation reads them back.
+    scored = common.materialize(model.score(test, keep_margin=True), name="holdout-scores")
+    metric = E.evaluate_auc(scored, "margin", "label", 0).first()
     n_test = metric["n_pos"] + metric["n_neg"]
     return spark.createDataFrame(
         [(n_train, n_test, model.coefficients[0], model.coefficients[1], model.intercept,
