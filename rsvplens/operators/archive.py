@@ -182,8 +182,9 @@ def sampled_schema_inference(archive: DataFrame, fraction: float = 0.1, seed: in
 
 def canonical_json(doc):
     """A text equal for documents that hold equal JSON values: object keys are
-    sorted, layout and escapes are normalised, numbers keep their value."""
-    return F.to_json(F.parse_json(doc))
+    sorted, layout and escapes are normalised, numbers keep their value. A
+    document that does not parse is compared by its exact text."""
+    return F.coalesce(F.to_json(F.try_parse_json(doc)), F.concat(F.lit("\u0000raw:"), doc))
 
 
 def dedupe_archive_documents(archive: DataFrame) -> DataFrame:
