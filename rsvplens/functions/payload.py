@@ -50,8 +50,8 @@ def payload_probe(payload: Column) -> Column:
 
 
 def _third_element_absent(probe: Column) -> Column:
-    # `try_variant_get` without a type returns the element itself; a JSON null
-    # element is a variant null, not SQL NULL, so only a missing one is NULL.
+    # A JSON null element is a variant null, not SQL NULL, so only a missing
+    # third element gives NULL here.
     return F.try_variant_get(probe, "$[2]", "variant").isNull()
 
 
@@ -101,27 +101,6 @@ def kind_from_schema(v: Column, schema: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def is_integral_number(v: Column) -> Column:
-    """True for a JSON number written without fraction or exponent."""
-    return F.schema_of_variant(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
-def compact_text(v: Column) -> Column:
-    """A JSON string as is; any other non-null value as its compact JSON text."""
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
-
-
-def coordinate(v: Column) -> Column:
-    """A coordinate as double: a JSON number, or a JSON string holding a plain
-    decimal number; anything else (absent, null, other types) is null."""
-    kind = json_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (F.when(kind == "number", F.try_variant_get(v, "$", "double"))
-            .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.cast("double")))
-
-
 def parse_record(payload: Column, is_object: Column) -> Column:
     """The typed nine-field record of an object payload, null otherwise.
 

@@ -49,10 +49,14 @@ class ResponseModel:
     extra: dict = field(default_factory=dict, compare=False)
 
     def margin(self) -> Column:
-        m = F.lit(float(self.intercept))
-        for name, w in zip(self.feature_cols, self.coefficients):
-            m = m + F.lit(float(w)) * F.col(name).cast("double")
-        return m
+        """intercept + sum_i coefficients[i] * feature_i, summed in that order
+        (the weighted features first, then the intercept)."""
+        terms = [F.lit(float(w)) * F.col(name).cast("double")
+                 for name, w in zip(self.feature_cols, self.coefficients)]
+        total = terms[0] if terms else F.lit(0.0)
+        for t in terms[1:]:
+            total = total + t
+        return F.lit(float(self.intercept)) + total
 
     def probability(self) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))

@@ -36,7 +36,7 @@ def duck(folder: str):
     return con
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_matches_result_sql(spark, scale, name):
     job, sql = PAIRS[name]
