@@ -44,12 +44,13 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, topic: str = LIVE_TOPI
     """
     positions = latest_commits(commits, topic)
     live = messages.filter(F.col("topic") == topic).select("partition", "offset")
-    ends = live.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    unread = (_join_small(live, positions.select("consumer_group", "partition", "position"), "partition", "inner")
-              .filter(F.col("offset") >= F.col("position"))
-              .groupBy("consumer_group", "partition").agg(F.count(F.lit(1)).alias("lag")))
-    return (positions.join(ends, "partition", "left")
-            .join(unread, ["consumer_group", "partition"], "left")
+    # One scan: every message meets the positions of its partition (one per
+    # group with a commit there); end offset and unread count combine map-side.
+    per_group = (_join_small(live, positions.select("consumer_group", "partition", "position"), "partition", "inner")
+                 .groupBy("consumer_group", "partition")
+                 .agg((F.max("offset") + 1).alias("end_offset"),
+                      F.count(F.when(F.col("offset") >= F.col("position"), 1)).alias("lag")))
+    return (positions.join(per_group, ["consumer_group", "partition"], "left")
             .select("consumer_group", "partition", "position", "last_commit_at", "end_offset",
                     F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
 
