@@ -119,8 +119,8 @@ def online_learn_and_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable live message with its 5-second batch, label and the class
     predicted by the weights reached after its batch."""
     work = _run_learner(spark, folder)
-    return spark.read.parquet(f"{work}/predictions").select("partition", "offset", "batch_id", "label",
-                                                            "prediction")
+    return learner.current_predictions(spark, work).select("partition", "offset", "batch_id", "label",
+                                                           "prediction")
 
 
 def prediction_pairs_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def resume_online_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         part.write.mode("append").parquet(inbox)
         stream = read_messages(spark, source)
         run_to_end(learner.start_learner(stream, work, f"{work}/checkpoint", None))
-    weights = spark.read.parquet(f"{work}/weights")
+    weights = learner.current_weights(spark, work)
     return weights.select("batch_id", "w_lat", "w_lon", "n_rows", "iterations")
 
 

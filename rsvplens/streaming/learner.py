@@ -2,17 +2,26 @@
 
 Each micro-batch: rows the learner cannot use go to the rejects table; the
 labelled points are cut into 5-second batches by message time and learned in
-order, starting from the weights of the latest batch stored by earlier
-micro-batches; the weights of every batch, the per-row predictions and the
-(label, prediction) text lines are written to folders named by the
-micro-batch id (text: by batch id) and replaced on replay. A restart replays
-the unfinished micro-batch from the same stored weights, so it gives the same
-rows once.
+increasing batch id, starting from the weights stored by the previous
+micro-batch. Weights, per-row predictions and a one-row pointer (latest
+weights and batch id) are written to folders named by the micro-batch id and
+replaced on replay; the (label, prediction) lines go to one text folder per
+5-second batch. A restart replays the unfinished micro-batch from the same
+pointer, so it gives the same rows once.
+
+Messages are not ordered by time, so a micro-batch may hold rows of a batch
+that an earlier micro-batch already learned. The learner then goes back to the
+weights before the earliest such batch and learns again every batch from there
+on, from the stored points of those batches plus the new rows. The new rows
+supersede the earlier ones: readers keep, per batch id (weights) or per
+message (predictions), the row of the latest micro-batch (`current_weights`,
+`current_predictions`), so the result is the same as learning the whole
+stream in batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
@@ -23,6 +32,7 @@ from ..session import path_exists
 from .runner import with_trigger, write_batch_folder
 
 LEARN_INTERVAL = "5 seconds"
+POINT_COLUMNS = ["partition", "offset", "timestamp", "batch_id", "label", "group_lat", "group_lon"]
 
 
 def pair_lines(predicted: DataFrame) -> DataFrame:
@@ -32,43 +42,82 @@ def pair_lines(predicted: DataFrame) -> DataFrame:
         F.lit(")")).alias("line"))
 
 
-def stored_weights(spark: SparkSession, state_dir: str, before_epoch: int) -> DataFrame | None:
-    """Weights of all batches learned by micro-batches before `before_epoch`."""
+def _latest_per(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of the newest micro-batch (`epoch`) for each key."""
+    w = Window.partitionBy(*key).orderBy(F.col("epoch").desc())
+    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def current_weights(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+    """The weights table: one row per learned batch, from the latest
+    micro-batch that learned it (optionally only micro-batches before one)."""
     path = f"{state_dir}/weights"
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("epoch") < before_epoch)
+    df = spark.read.parquet(path)
+    if before_epoch is not None:
+        df = df.filter(F.col("epoch") < before_epoch)
+    return _latest_per(df, ["batch_id"])
+
+
+def current_predictions(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+    """Per-row predictions, each message's row from the latest micro-batch."""
+    path = f"{state_dir}/predictions"
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if before_epoch is not None:
+        df = df.filter(F.col("epoch") < before_epoch)
+    return _latest_per(df, ["partition", "offset"])
 
 
-def start_weights(spark: SparkSession, state_dir: str, epoch: int) -> tuple[float, float]:
-    """Weights to start micro-batch `epoch` from: the one-row pointer written
-    by the previous micro-batch (micro-batch ids are consecutive), else the
-    newest stored batch before it, else (0, 0)."""
-    pointer = f"{state_dir}/latest/epoch={epoch - 1}"
-    if epoch > 0 and path_exists(spark, pointer):
-        row = spark.read.parquet(pointer).first()
-        if row is not None:
-            return float(row["w_lat"]), float(row["w_lon"])
-    return O.latest_weights(stored_weights(spark, state_dir, epoch))
+def _pointer(spark: SparkSession, state_dir: str, epoch: int):
+    """(w_lat, w_lon, last batch id) after micro-batch `epoch`, or None."""
+    path = f"{state_dir}/latest/epoch={epoch}"
+    if epoch < 0 or not path_exists(spark, path):
+        return None
+    row = spark.read.parquet(path).first()
+    return None if row is None else (float(row["w_lat"]), float(row["w_lon"]), row["batch_id"])
 
 
-def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms: int = 5000,
-                      predict_before: bool = False) -> None:
+def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms: int = 5000) -> None:
     spark = batch.sparkSession
     view = M.online_view(batch, topic=None).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch_folder(M.rejects_of(view), f"{state_dir}/rejects", epoch)
         points = M.points_of(view).withColumn("batch_id", O.time_batch_id("timestamp", interval_ms))
-        start = start_weights(spark, state_dir, epoch)
+        points = points.select(*POINT_COLUMNS)
+        pointer = _pointer(spark, state_dir, epoch - 1)
+        if pointer is None and epoch > 0:
+            old = current_weights(spark, state_dir, epoch)
+            last = old.agg(F.max("batch_id")).first()[0] if old is not None else None
+            pointer = (*O.latest_weights(old), last) if last is not None else None
+        start = (pointer[0], pointer[1]) if pointer else (0.0, 0.0)
+        last_learned = pointer[2] if pointer else None
+        first_new = points.agg(F.min("batch_id")).first()[0]
+        if first_new is not None and last_learned is not None and first_new <= last_learned:
+            # Rows of batches already learned: go back before the earliest one
+            # and learn again from there, with the stored points of those batches.
+            history = current_predictions(spark, state_dir, epoch)
+            if history is not None:
+                points = points.unionByName(
+                    history.filter(F.col("batch_id") >= first_new).select(*POINT_COLUMNS))
+            before = current_weights(spark, state_dir, epoch)
+            before = before.filter(F.col("batch_id") < first_new) if before is not None else None
+            start = O.latest_weights(before)
         weights = O.learn_online(O.reduce_batches(points), start,
                                  work_dir=f"{state_dir}/work/epoch={epoch}",
                                  out_path=f"{state_dir}/weights/epoch={epoch}")
-        latest = O.latest_weights(weights, start)
-        (spark.createDataFrame([latest], "w_lat double, w_lon double").coalesce(1)
+        predicted = O.predict_with_weights(points, weights)
+        write_batch_folder(predicted.select(*POINT_COLUMNS, "prediction"), f"{state_dir}/predictions", epoch)
+        newest = weights.orderBy(F.col("batch_id").desc()).select("w_lat", "w_lon", "batch_id").first()
+        if newest is None:
+            latest = (start[0], start[1], last_learned)
+        else:
+            latest = (float(newest["w_lat"]), float(newest["w_lon"]),
+                      max(newest["batch_id"], last_learned) if last_learned is not None else newest["batch_id"])
+        (spark.createDataFrame([latest], "w_lat double, w_lon double, batch_id bigint").coalesce(1)
          .write.mode("overwrite").parquet(f"{state_dir}/latest/epoch={epoch}"))
-        predicted = O.predict_with_weights(points, weights, before=predict_before)
-        write_batch_folder(predicted.select("partition", "offset", "batch_id", "label", "prediction"),
-                           f"{state_dir}/predictions", epoch)
         # One text folder per 5-second batch: rows are hashed by batch first,
         # so each folder is written by a single task as a single file.
         lines = pair_lines(spark.read.parquet(f"{state_dir}/predictions/epoch={epoch}"))

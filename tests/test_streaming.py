@@ -87,16 +87,46 @@ def test_learner_stop_and_restart_continue_the_weights(spark, live, workdir):
     for lo, hi in ((c0, c1), (c1, c2), (c2, c3)):
         _stage(live, inbox, lo, hi)
         run_to_end(learner.start_learner(read_messages(spark, TopicSource("files", inbox)), state, ckpt, None))
-    streamed = {r["batch_id"]: r for r in spark.read.parquet(f"{state}/weights").collect()}
+    streamed = {r["batch_id"]: r for r in learner.current_weights(spark, state).collect()}
     points = M.online_labeled_points(live).withColumn("batch_id", O.time_batch_id())
     batch = {r["batch_id"]: r for r in O.learn_online(O.reduce_batches(points), work_dir=f"{workdir}/b").collect()}
     assert streamed.keys() == batch.keys()
     for k, r in batch.items():
         assert abs(streamed[k]["w_lat"] - r["w_lat"]) < 1e-12 and streamed[k]["n_rows"] == r["n_rows"]
-    predictions = spark.read.parquet(f"{state}/predictions")
+    predictions = learner.current_predictions(spark, state)
     assert predictions.count() == points.count()
     pairs = spark.read.text(f"{state}/pairs")
     assert pairs.count() == points.count()
     assert {r["value"] for r in pairs.collect()} <= {"(0.0,0.0)", "(0.0,1.0)", "(1.0,0.0)", "(1.0,1.0)"}
     rejects = spark.read.parquet(f"{state}/rejects")
     assert rejects.count() == M.online_rejects(live).count()
+
+
+def test_learner_with_batches_split_across_micro_batches(spark, live, workdir):
+    # Cutting by offset rather than time splits 5-second batches (timestamps
+    # are not monotone in offset order, and partitions interleave in time).
+    inbox, state, ckpt = f"{workdir}/inbox", f"{workdir}/state", f"{workdir}/ckpt"
+    on_live = live.filter(F.col("topic") == "rsvp.live")
+    cuts = on_live.approxQuantile("offset", [0.3, 0.7], 0.0)
+    o = F.col("offset")
+    for part in (on_live.filter(o < cuts[0]), on_live.filter((o >= cuts[0]) & (o < cuts[1])),
+                 on_live.filter(o >= cuts[1])):
+        part.write.mode("append").parquet(inbox)
+        run_to_end(learner.start_learner(read_messages(spark, TopicSource("files", inbox)), state, ckpt, None))
+    points = M.online_labeled_points(live).withColumn("batch_id", O.time_batch_id())
+    batch = {r["batch_id"]: r for r in O.learn_online(O.reduce_batches(points), work_dir=f"{workdir}/b").collect()}
+    streamed = {r["batch_id"]: r for r in learner.current_weights(spark, state).collect()}
+    # Some batches were learned again by a later micro-batch.
+    assert spark.read.parquet(f"{state}/weights").count() > len(streamed)
+    assert streamed.keys() == batch.keys()
+    for k, r in batch.items():
+        assert abs(streamed[k]["w_lat"] - r["w_lat"]) < 1e-9 and abs(streamed[k]["w_lon"] - r["w_lon"]) < 1e-9
+        assert streamed[k]["n_rows"] == r["n_rows"]
+    predicted = learner.current_predictions(spark, state)
+    assert predicted.count() == points.count() == predicted.select("partition", "offset").distinct().count()
+    want = {(r["partition"], r["offset"]): r["prediction"]
+            for r in O.predict_with_weights(points, O.learn_online(O.reduce_batches(points),
+                                                                   work_dir=f"{workdir}/c")).collect()}
+    assert {(r["partition"], r["offset"]): r["prediction"] for r in predicted.collect()} == want
+    lines = spark.read.text(f"{state}/pairs")
+    assert lines.count() == points.count()
