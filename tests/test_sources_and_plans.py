@@ -41,6 +41,13 @@ def test_read_messages_from_offsets(spark, workdir):
         read_messages(spark, TopicSource("files", folder, starting="latest"))
 
 
+def test_kafka_starting_offsets_option():
+    import json as _json
+    from rsvplens.sources.messages import _kafka_offsets
+    assert _json.loads(_kafka_offsets("rsvp.live", {0: 5, 3: 12})) == {"rsvp.live": {"0": 5, "3": 12}}
+    assert _kafka_offsets("rsvp.live", "earliest") == "earliest"
+
+
 def test_load_archive_from_json_lines(spark, workdir):
     # Made-up store exports: one id as an ObjectId wrapper, one as plain text.
     with open(f"{workdir}/part.json", "w") as f:
