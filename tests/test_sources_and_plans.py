@@ -78,3 +78,33 @@ def test_training_table_parses_each_document_once(spark):
     plan = _plan(A.build_training_table(archive))
     assert plan.count("from_json") == 1
     assert "EvalPython" not in plan
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groupings_combine_map_side(spark):
+    from rsvplens.operators import state as St
+    from rsvplens.plans import insights
+    folder = data_dir("sf0.001")
+    archive = spark.read.parquet(f"{folder}/rsvp_archive.parquet")
+    msgs = spark.read.parquet(f"{folder}/rsvp_messages.parquet")
+    plans = {
+        "dedupe": _physical(A.dedupe_archive_documents(archive)),
+        "schema": _physical(A.infer_archive_schema(archive)),
+        "profile": _physical(A.profile_response_values(archive)),
+        "state": _physical(St.merge_rsvp_state(A.load_archive_typed(archive), M.parse_rsvp_records(msgs))),
+        "groups": _physical(insights.group_response_rates(spark, folder)),
+    }
+    for name, plan in plans.items():
+        assert "partial_" in plan, name
+
+
+def test_dedupe_of_a_hot_document(spark):
+    # Made-up archive where one document is a third of all rows.
+    hot = '{"rsvp_id": 1, "response": "yes"}'
+    rows = [(f"{i:024d}", hot if i % 3 == 0 else f'{{"rsvp_id": {i}}}') for i in range(3000)]
+    df = spark.createDataFrame(rows, "_id string, doc string").repartition(8)
+    got = {r["_id"]: r["copies"] for r in A.dedupe_archive_documents(df).collect()}
+    assert got[f"{0:024d}"] == 1000 and len(got) == 2001 and sum(got.values()) == 3000
