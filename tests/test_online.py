@@ -71,3 +71,31 @@ def test_predictions_after_and_before_the_batch(spark, workdir):
             assert r["prediction"] == (1.0 if m > 0 else 0.0)
     acc = O.batch_accuracy(O.predict_with_weights(points, weights)).collect()
     assert sum(r["n_rows"] for r in acc) == points.count()
+
+
+def test_backfill_from_archive_against_brute_force(spark):
+    import json
+
+    import pyarrow.parquet as pq
+
+    from rsvplens.plans import online as plans_online
+    folder = data_dir("sf0.001")
+    batches = collections.defaultdict(list)
+    for r in pq.read_table(f"{folder}/rsvp_archive.parquet").to_pylist():
+        d = json.loads(r["doc"])
+        g = d.get("group")
+        if not isinstance(g, dict):
+            continue
+        lat, lon = brute.coordinate(g.get("group_lat")), brute.coordinate(g.get("group_lon"))
+        if lat is None or lon is None:
+            continue
+        b = int(r["_id"][:8], 16) // 5
+        batches[b].append((1.0 if d.get("response") == "yes" else 0.0, lat, lon))
+    ids = sorted(batches)
+    want = dict(zip(ids, brute.online_weights([batches[b] for b in ids])))
+    got = {r["batch_id"]: r for r in plans_online.online_backfill_from_archive(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for b, (w0, w1, n, t) in want.items():
+        r = got[b]
+        assert abs(r["w_lat"] - w0) < 1e-9 and abs(r["w_lon"] - w1) < 1e-9
+        assert r["n_rows"] == n and r["iterations"] == t
