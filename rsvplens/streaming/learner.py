@@ -60,14 +60,20 @@ def current_weights(spark: SparkSession, state_dir: str, before_epoch: int | Non
     return _latest_per(df, ["batch_id"])
 
 
-def current_predictions(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
-    """Per-row predictions, each message's row from the latest micro-batch."""
+def current_predictions(spark: SparkSession, state_dir: str, before_epoch: int | None = None,
+                        from_batch: int | None = None) -> DataFrame | None:
+    """Per-row predictions, each message's row from the latest micro-batch;
+    with `from_batch`, only rows of batches from that id on. A message keeps
+    its batch id in every micro-batch, so that filter is applied before the
+    deduplication and reaches the Parquet scan."""
     path = f"{state_dir}/predictions"
     if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     if before_epoch is not None:
         df = df.filter(F.col("epoch") < before_epoch)
+    if from_batch is not None:
+        df = df.filter(F.col("batch_id") >= F.lit(from_batch))
     return _latest_per(df, ["partition", "offset"])
 
 
@@ -98,10 +104,9 @@ def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms:
         if first_new is not None and last_learned is not None and first_new <= last_learned:
             # Rows of batches already learned: go back before the earliest one
             # and learn again from there, with the stored points of those batches.
-            history = current_predictions(spark, state_dir, epoch)
+            history = current_predictions(spark, state_dir, epoch, from_batch=first_new)
             if history is not None:
-                points = points.unionByName(
-                    history.filter(F.col("batch_id") >= first_new).select(*POINT_COLUMNS))
+                points = points.unionByName(history.select(*POINT_COLUMNS))
             before = current_weights(spark, state_dir, epoch)
             before = before.filter(F.col("batch_id") < first_new) if before is not None else None
             start = O.latest_weights(before)
