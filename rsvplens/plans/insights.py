@@ -47,3 +47,30 @@ def message_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.percentile_approx("lateness_ms", 0.99).alias("p99_ms"),
         F.max("lateness_ms").alias("max_ms"),
         F.count(F.when(F.col("lateness_ms") > 3000, 1)).alias("late_3s"))
+
+
+def resent_copies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition of the live topic: messages with a payload, how many of
+    them repeat an earlier message byte for byte (earlier by producer time,
+    then partition and offset), how many distinct payloads those copies carry,
+    and the largest delay in seconds from a payload's first message to a copy.
+
+    Built from aggregations only: payloads are keyed by SHA-256, the first
+    message of each payload is a min over (timestamp, partition, offset), and
+    counts per (payload, partition) combine map-side, so a payload sent a
+    million times is one row per partition in each shuffle.
+    """
+    live = common.messages(spark, folder).filter((F.col("topic") == "rsvp.live") & F.col("value").isNotNull())
+    keyed = live.select(F.sha2(F.col("value"), 256).alias("_h"), "partition", "offset", "timestamp")
+    first = keyed.groupBy("_h").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_f"))
+    per_part = keyed.groupBy("_h", "partition").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.max("timestamp").alias("last_ts"))
+    joined = per_part.join(first, "_h")
+    is_first_here = (F.col("_f.partition") == F.col("partition")).cast("int")
+    copies = F.col("n") - is_first_here
+    delay = F.unix_micros(F.col("last_ts")) - F.unix_micros(F.col("_f.timestamp"))
+    return joined.groupBy("partition").agg(
+        F.sum("n").alias("messages"),
+        F.sum(copies).alias("resent"),
+        F.count(F.when(copies > 0, 1)).alias("payloads_resent"),
+        (F.max(F.when(copies > 0, delay)) / 1e6).alias("max_delay_s"))

@@ -61,3 +61,29 @@ def test_message_lateness_profile(spark):
         assert (r["n"], r["min_ms"], r["max_ms"]) == (len(xs), xs[0], xs[-1])
         assert r["late_3s"] == sum(1 for x in xs if x > 3000)
         assert xs[0] <= r["p50_ms"] <= xs[-1]
+
+
+def test_resent_copies_report(spark):
+    folder = data_dir("odd")
+    rows = [r for r in pq.read_table(f"{folder}/rsvp_messages.parquet").to_pylist()
+            if r["topic"] == "rsvp.live" and r["value"] is not None]
+    classes = collections.defaultdict(list)
+    for r in rows:
+        classes[bytes(r["value"])].append(r)
+    want = collections.defaultdict(lambda: [0, 0, set(), None])
+    for payload, members in classes.items():
+        first = min(members, key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+        for r in members:
+            w = want[r["partition"]]
+            w[0] += 1
+            if r is not first:
+                w[1] += 1
+                w[2].add(payload)
+                d = (r["timestamp"] - first["timestamp"]).total_seconds()
+                w[3] = d if w[3] is None else max(w[3], d)
+    got = {r["partition"]: r for r in insights.resent_copies_report(spark, folder).collect()}
+    assert set(got) == set(want)
+    for p, (n, resent, payloads, delay) in want.items():
+        r = got[p]
+        assert (r["messages"], r["resent"], r["payloads_resent"]) == (n, resent, len(payloads))
+        assert (r["max_delay_s"] is None and delay is None) or abs(r["max_delay_s"] - delay) < 1e-6
