@@ -77,12 +77,14 @@ def compare_models(spark: SparkSession, test_rows: DataFrame, models: list[tuple
     data = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
-        n_test = data.count()
-        for model, created_at in models:
-            scored = model.score(data, keep_margin=True)
-            auc = area_under_roc(scored, "margin", label_col, 0)
-            acc_row = scored.agg(F.avg((F.col("prediction") == F.col(label_col)).cast("double")).alias("a")).first()
-            out.append((model.model_id, created_at, n_test, auc, acc_row["a"]))
+        # Row count and every model's accuracy in one pass over the rows.
+        hits = [F.avg((m.prediction() == F.col(label_col)).cast("double")).alias(f"_a{i}")
+                for i, (m, _) in enumerate(models)]
+        summary = data.agg(F.count(F.lit(1)).alias("_n"), *hits).first()
+        n_test = int(summary["_n"])
+        for i, (model, created_at) in enumerate(models):
+            auc = area_under_roc(model.score(data, keep_margin=True), "margin", label_col, 0)
+            out.append((model.model_id, created_at, n_test, auc, summary[f"_a{i}"]))
     finally:
         data.unpersist()
     # Rank on the driver: `out` holds one row per registry entry.
