@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rsvplens.session import scratch_path
 
@@ -28,3 +29,9 @@ def text_blocks(texts: Sequence[str], max_chars: int = 1 << 20) -> Iterator[slic
         size += len(text)
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """`df`, which should be written already, marked for broadcasting if it has at most
+    `max_rows` rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.count() <= max_rows else df

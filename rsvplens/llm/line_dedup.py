@@ -1,9 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Equal lines are merged first by digest. Each distinct line then gets a MinHash
-signature over its character shingles; bands of the signature bring similar lines
-together, their exact Jaccard similarity is computed, and links join lines into
-groups, of which the first line stays. Everything runs as DataFrame operations.
+signature over the character shingles that start a word; bands of the signature bring
+similar lines together, the exact Jaccard similarity of all their shingles is computed,
+and links join lines into groups, of which the first line stays. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvplens.llm.common import written
+from rsvplens.llm.common import broadcast_if_small, written
 from rsvplens.llm.components import connected_components
 
 
@@ -45,7 +46,11 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
     distinct = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
         F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
     units = distinct.select("digest", "first.doc_id", "first.line_no", _units(F.col("first.line")).alias("units"))
-    hashes = (units.select("*", F.explode(_starts(F.col("units"), shingle_chars)).alias("at"))
+    # Shingles at the start of a word are a sixth of all and shift with the text. Scripts
+    # that do not part words (from U+2E80 on) use every place.
+    begins = (F.col("at") == 0) | (F.substring("units", F.col("at") * 2 - 1, F.lit(2)) == F.lit(b"\0 ")) | (
+        F.substring("units", F.col("at") * 2 + 1, F.lit(1)) >= F.lit(b"\x2e"))
+    hashes = (units.select("*", F.explode(_starts(F.col("units"), shingle_chars)).alias("at")).where(begins)
               .select("digest", "doc_id", "line_no",
                       F.xxhash64(F.substring("units", F.col("at") * 2 + 1, F.lit(2 * shingle_chars))).alias("h")))
     # The rows of a digest are together already, so this aggregates without a shuffle.
@@ -53,8 +58,9 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
         *(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * rows, b * rows + rows))) for b in range(bands)))
     banded = signed.select("doc_id", "line_no", F.explode(keys).alias("band")).repartition("band")
-    several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    return banded.join(several, "band")
+    several = banded.groupBy("band").agg(*(f("doc_id").alias(f"{k}_doc") for f, k in ((F.min, "a"), (F.max, "b"))),
+                                         *(f("line_no").alias(f"{k}_line") for f, k in ((F.min, "a"), (F.max, "b"))))
+    return banded.join(several.where("not (a_doc <=> b_doc) or a_line != b_line").select("band"), "band")
 
 
 def _similar(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -67,7 +73,7 @@ def _similar(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFram
     return close.where(both >= threshold * (na + nb - both)).select("a", "b")
 
 
-def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 10,
+def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
                          rows: int = 4) -> DataFrame:
     """node and component (both structs of doc_id and line_no) of distinct lines that
     are linked to others; component is the group's first line.
@@ -79,9 +85,9 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     """
     bands_ = written(shared_bands(_lines(documents), shingle_chars, bands, rows)
                      .select("band", F.struct("doc_id", "line_no").alias("line_id")), "line-bands")
-    wanted = bands_.select("line_id.*").distinct()
-    text = _lines(documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")).join(wanted, ["doc_id", "line_no"])
-    units = text.select(F.struct("doc_id", "line_no").alias("line_id"), _units(F.col("line")).alias("units"))
+    wanted = broadcast_if_small(written(bands_.select("line_id").distinct(), "similar-lines"))
+    text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
+    units = text.select("line_id", _units(F.col("line")).alias("units"))
     shingle = lambda at: F.xxhash64(F.substring("units", at * 2 + 1, F.lit(2 * shingle_chars)))
     members = written(units.select("line_id", F.array_distinct(F.transform(_starts(F.col("units"), shingle_chars), shingle))
                                    .alias("shingles")), "line-shingles")
@@ -104,7 +110,7 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     return connected_components(links.union(more))
 
 
-def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 10,
+def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
                  rows: int = 4) -> DataFrame:
     """The rows of `documents` (doc_id, text and any others) with the lines that stay as
     text, and a last column line_counts: struct of n_lines and n_removed.
@@ -123,6 +129,7 @@ def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: in
         F.min(F.struct("doc_id", "line_no")).alias("first")).select("first.*")
     same = first["doc_id"].eqNullSafe(later["doc_id"]) & (first["line_no"] == later["line_no"])
     stay = first.join(later, same, "left_anti").groupBy("doc_id").agg(F.collect_set("line_no").alias("stay"))
+    stay = broadcast_if_small(written(stay, "lines-that-stay"))
     whole = documents.select(F.struct("*").alias("document"))
     split = whole.join(stay, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
         "document", F.split("document.text", "\n").alias("lines"), F.coalesce("stay", F.array().cast("array<int>")).alias("stay"))
