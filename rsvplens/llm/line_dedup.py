@@ -63,14 +63,21 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
     return banded.join(several.where("not (a_doc <=> b_doc) or a_line != b_line").select("band"), "band")
 
 
-def _similar(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, members: DataFrame, threshold: float, shingle_chars: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have a Jaccard similarity of `threshold` or more."""
-    a = members.select(F.col("line_id").alias("a"), F.col("shingles").alias("in_a"))
-    b = members.select(F.col("line_id").alias("b"), F.col("shingles").alias("in_b"))
-    na, nb = F.size("in_a"), F.size("in_b")
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    close = pairs.distinct().join(a, "a").join(b, "b").where(F.least(na, nb) >= threshold * F.greatest(na, nb))
-    return close.where(both >= threshold * (na + nb - both)).select("a", "b")
+    def shingles(units: str) -> Column:
+        return F.array_distinct(F.transform(_starts(F.col(units), shingle_chars), lambda at: F.xxhash64(
+            F.substring(units, at * 2 + 1, F.lit(2 * shingle_chars)))))
+
+    def close(sets: Column) -> Column:
+        both = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return both >= threshold * (F.size(sets["a"]) + F.size(sets["b"]) - both)
+
+    a = members.select(F.col("line_id").alias("a"), F.col("units").alias("in_a"))
+    b = members.select(F.col("line_id").alias("b"), F.col("units").alias("in_b"))
+    # Inside the one-element array, either set is computed once and used several times.
+    sets = F.array(F.struct(shingles("in_a").alias("a"), shingles("in_b").alias("b")))
+    return pairs.distinct().join(a, "a").join(b, "b").where(F.exists(sets, close)).select("a", "b")
 
 
 def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
@@ -87,14 +94,11 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
                      .select("band", F.struct("doc_id", "line_no").alias("line_id")), "line-bands")
     wanted = broadcast_if_small(written(bands_.select("line_id").distinct(), "similar-lines"))
     text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
-    units = text.select("line_id", _units(F.col("line")).alias("units"))
-    shingle = lambda at: F.xxhash64(F.substring("units", at * 2 + 1, F.lit(2 * shingle_chars)))
-    members = written(units.select("line_id", F.array_distinct(F.transform(_starts(F.col("units"), shingle_chars), shingle))
-                                   .alias("shingles")), "line-shingles")
+    members = written(text.select("line_id", _units(F.col("line")).alias("units")), "similar-line-texts")
 
     first = bands_.groupBy("band").agg(F.min("line_id").alias("first"))
     stars = bands_.join(first, "band").where("line_id > first").select(F.col("line_id").alias("a"), F.col("first").alias("b"))
-    links = written(_similar(stars, members, threshold), "line-links")
+    links = written(_similar(stars, members, threshold, shingle_chars), "line-links")
     groups = connected_components(links)
 
     named = bands_.join(groups, F.col("line_id") == F.col("node"), "left").select(
@@ -106,7 +110,7 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     apart = mixed.where("group != main").select("band", F.col("line_id").alias("a"), F.col("group").alias("own"))
     across = apart.join(mixed, "band").where((F.col("own") > F.col("group")) | (F.col("group") == F.col("main"))).where(
         "own != group").select("a", F.col("line_id").alias("b"))
-    more = _similar(across, members, threshold)
+    more = _similar(across, members, threshold, shingle_chars)
     return connected_components(links.union(more))
 
 
