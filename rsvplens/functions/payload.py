@@ -11,7 +11,7 @@ second is the sentinel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RECORD
@@ -34,7 +34,7 @@ STRICT_JSON = {
 }
 
 # A JSON string that holds a plain decimal number, e.g. "-6.15".
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decode_payload(value: Column) -> Column:
@@ -43,6 +43,11 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, as JSON does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def payload_probe(payload: Column) -> Column:
     """Variant array `[payload, sentinel]`, or null when that is not valid JSON."""
     wrapped = F.concat(F.lit("["), payload, F.lit("," + _SENTINEL_JSON + "]"))

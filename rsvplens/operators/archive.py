@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import payload as P
+from ..functions.payload import allow_repeated_keys
 from ..schema import RECORD, RECORD_FIELDS
 from .messages import emit_where, label_if_yes, label_unless_no
 
@@ -180,11 +181,17 @@ def sampled_schema_inference(archive: DataFrame, fraction: float = 0.1, seed: in
     return infer_archive_schema(sample)
 
 
+# A JSON string (kept whole), or a number with a decimal part of zeros.
+NUMBER_TAIL = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]+)\.0+(?![0-9eE])'
+
+
 def canonical_json(doc):
     """A text equal for documents that hold equal JSON values: object keys are
     sorted, layout and escapes are normalised, numbers keep their value. A
     document that does not parse is compared by its exact text."""
-    return F.coalesce(F.to_json(F.try_parse_json(doc)), F.concat(F.lit("\u0000raw:"), doc))
+    text = F.to_json(F.try_parse_json(doc))
+    # 100 and 1e2 are one number: drop empty decimals, passing over strings.
+    return F.coalesce(F.regexp_replace(text, NUMBER_TAIL, "$1$2"), F.concat(F.lit("\u0000raw:"), doc))
 
 
 def dedupe_archive_documents(archive: DataFrame) -> DataFrame:
@@ -195,6 +202,7 @@ def dedupe_archive_documents(archive: DataFrame) -> DataFrame:
     carries 32 bytes of key per row; min/count combine map-side, so a document
     stored many times costs no more than one.
     """
+    allow_repeated_keys(archive.sparkSession)
     keyed = archive.select(F.sha2(canonical_json(F.col("doc")), 256).alias("_key"),
                            F.struct("_id", "doc").alias("_first"))
     out = keyed.groupBy("_key").agg(F.min("_first").alias("_first"),

@@ -37,6 +37,7 @@ def topic_messages(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
 def classify_messages(messages: DataFrame, topic: str | None = LIVE_TOPIC) -> DataFrame:
     """Adds `payload` (UTF-8 text), `_probe` (strict parse) and `reason`
     (null for a payload that is exactly one JSON object)."""
+    P.allow_repeated_keys(messages.sparkSession)
     df = topic_messages(messages, topic) if topic else messages
     df = df.withColumn("payload", P.decode_payload(F.col("value")))
     df = df.withColumn("_probe", P.payload_probe(F.col("payload")))
@@ -147,8 +148,9 @@ def with_feature_paths(df: DataFrame, probe: str = "_probe") -> DataFrame:
 
     def coord(c: str) -> Column:
         text = F.try_variant_get(F.col(c), "$", "string")
-        return (F.when(kind(c) == "number", F.try_variant_get(F.col(c), "$", "double"))
-                .when((kind(c) == "string") & text.rlike(P.DECIMAL_TEXT), text.cast("double")))
+        value = (F.when(kind(c) == "number", F.try_variant_get(F.col(c), "$", "double"))
+                 .when((kind(c) == "string") & text.rlike(P.DECIMAL_TEXT), text.cast("double")))
+        return F.when(F.abs(value) < float("inf"), value)  # 1e400 is no coordinate
 
     resp = (F.when(kind("_resp_v").isin("absent", "null"), F.lit(None).cast("string"))
             .when(kind("_resp_v") == "string", F.try_variant_get(F.col("_resp_v"), "$", "string"))
@@ -162,8 +164,10 @@ def extract_feature_paths(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataF
     """Response (as text) and the two group coordinates read by path from each
     JSON-object message, whatever its other fields hold."""
     df = classify_messages(messages, topic)
-    df = emit_where(df, F.col("reason").isNull(), [*KEY, "_probe"])
-    return with_feature_paths(df).select(*KEY, "response", "group_lat", "group_lon")
+    df = emit_where(df, F.col("reason").isNull(), [*KEY, "payload", "_probe"])
+    # The record reader keeps the order of keys and the digits of numbers in its text.
+    response = F.from_json("payload", "response string", P.STRICT_JSON)["response"]
+    return with_feature_paths(df).select(*KEY, response.alias("response"), "group_lat", "group_lon")
 
 
 def label_if_yes(response: Column) -> Column:

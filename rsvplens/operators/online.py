@@ -73,23 +73,14 @@ def _sigmoid(z: float) -> float:
 def learn_batch(w0: float, w1: float, lat, lon, n, n_pos, step: float = STEP,
                 iterations: int = ITERATIONS, tol: float = TOLERANCE) -> tuple[float, float, int]:
     """Gradient steps on one batch given as distinct points with counts."""
-    total = float(sum(n)) if len(n) < 16 else float(np.sum(n))
-    small = len(lat) < 16
-    if not small:
-        lat, lon, n, n_pos = (np.asarray(a, dtype=float) for a in (lat, lon, n, n_pos))
+    total = float(sum(n))
     t_done = 0
     for t in range(1, iterations + 1):
-        if small:
-            g0 = g1 = 0.0
-            for a, b, c, d in zip(lat, lon, n, n_pos):
-                r = c * _sigmoid(w0 * a + w1 * b) - d
-                g0 += r * a
-                g1 += r * b
-        else:
-            with np.errstate(over="ignore"):
-                r = n / (1.0 + np.exp(-(w0 * lat + w1 * lon))) - n_pos
-            g0 = float(np.dot(r, lat))
-            g1 = float(np.dot(r, lon))
+        g0 = g1 = 0.0
+        for a, b, c, d in zip(lat, lon, n, n_pos):
+            r = c * _sigmoid(w0 * a + w1 * b) - d
+            g0 += r * a
+            g1 += r * b
         rate = step / math.sqrt(t)
         n0 = w0 - rate * (g0 / total)
         n1 = w1 - rate * (g1 / total)
@@ -143,11 +134,8 @@ def _learn_frame(pdf: pd.DataFrame, w0: float, w1: float, step, iterations, tol)
     pos = pdf["n_pos"].to_numpy(dtype=float)
     for s, e in zip(starts, ends):
         p0, p1 = w0, w1
-        if e - s < 16:
-            w0, w1, t = learn_batch(w0, w1, lat[s:e].tolist(), lon[s:e].tolist(), n[s:e].tolist(),
-                                    pos[s:e].tolist(), step, iterations, tol)
-        else:
-            w0, w1, t = learn_batch(w0, w1, lat[s:e], lon[s:e], n[s:e], pos[s:e], step, iterations, tol)
+        w0, w1, t = learn_batch(w0, w1, lat[s:e].tolist(), lon[s:e].tolist(), n[s:e].tolist(), pos[s:e].tolist(),
+                                step, iterations, tol)
         rows.append((int(ids[s]), w0, w1, int(n[s:e].sum()), t, p0, p1))
     return rows, (w0, w1)
 
@@ -176,8 +164,8 @@ def learn_online(reduced: DataFrame, start: tuple[float, float] = (0.0, 0.0), st
         # One chunk: learn straight from the reduced rows, no staging copy.
         part = reduced.coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon")
         part.mapInPandas(_chunk_learner(start, step, iterations, tol), WEIGHTS_SCHEMA) \
-            .write.mode("overwrite").parquet(f"{out_path}/chunk=0")
-        return spark.read.parquet(out_path).drop("chunk")
+            .write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
     else:
         # Range partitioning keeps every batch whole and the chunks in batch
         # order; empty ranges simply produce no folder.
@@ -187,15 +175,18 @@ def learn_online(reduced: DataFrame, start: tuple[float, float] = (0.0, 0.0), st
         present = sorted(int(r["chunk"]) for r in
                          spark.read.parquet(staged).select("chunk").distinct().collect())
     w = start
+    learned_dir = f"{work}/learned-{uuid.uuid4().hex[:12]}"
     for k in present:
         part = (spark.read.parquet(f"{staged}/chunk={k}")
                 .coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon"))
         learned = part.mapInPandas(_chunk_learner(w, step, iterations, tol), WEIGHTS_SCHEMA)
-        learned.write.mode("overwrite").parquet(f"{out_path}/chunk={k}")
-        last = (spark.read.parquet(f"{out_path}/chunk={k}")
+        learned.write.mode("overwrite").parquet(f"{learned_dir}/chunk={k}")
+        last = (spark.read.parquet(f"{learned_dir}/chunk={k}")
                 .orderBy(F.col("batch_id").desc()).select("w_lat", "w_lon").first())
         w = (float(last["w_lat"]), float(last["w_lon"]))
-    return spark.read.parquet(out_path).drop("chunk")
+    # The table has the same layout for any number of chunks, and replaces what was there.
+    spark.read.parquet(learned_dir).drop("chunk").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def latest_weights(weights: DataFrame | None, default: tuple[float, float] = (0.0, 0.0)) -> tuple[float, float]:

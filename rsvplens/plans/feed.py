@@ -125,9 +125,12 @@ def upsert_rsvp_state(spark: SparkSession, folder: str, state_dir: str | None =
 
 
 def publish_archive_to_topic(spark: SparkSession, folder: str, topic: str = "rsvp.replay") -> DataFrame:
-    """Archived documents as unkeyed messages of `topic`."""
-    from ..sources.messages import as_messages
-    return as_messages(common.archive(spark, folder), "doc", topic)
+    """Archived documents published to a folder as unkeyed messages of `topic`,
+    and read back from there."""
+    from ..sources.messages import publish_messages
+    target = scratch_path(spark, "published")
+    publish_messages(common.archive(spark, folder), "doc", topic, "files", target)
+    return spark.read.parquet(target).select("key", "value", "topic")
 
 
 # Result SQL (DuckDB, tables as views under their names) stating what some

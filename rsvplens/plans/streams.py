@@ -19,7 +19,8 @@ from ..session import scratch_path
 from ..sources.messages import TopicSource, read_messages
 from ..streaming import archiver, learner, scorer
 from ..streaming.runner import run_to_end, with_trigger
-from . import common
+from ..sources.archive import load_archive
+from . import common, training
 
 MESSAGES_FILE = "rsvp_messages.parquet"
 
@@ -71,6 +72,41 @@ def resume_archive_from_commits(spark: SparkSession, folder: str, group: str = "
     return spark.read.parquet(f"{work}/archive").select("partition", "offset", "doc")
 
 
+def commit_archiver_progress(spark: SparkSession, folder: str, group: str = "rsvp-archiver") -> DataFrame:
+    """Run the archiver from `group`'s committed positions to the end of the topic,
+    stopping half way and starting again with a new checkpoint from the commits.
+
+    One row per partition: where it started, the position committed now, and how
+    many messages were archived and quarantined."""
+    work = scratch_path(spark, "archiver")
+    store, live = f"{work}/store", common.messages(spark, folder).filter(F.col("topic") == LIVE_TOPIC)
+    common.commits(spark, folder).write.parquet(f"{store}/run=earlier/epoch=0")
+    own = Pos.latest_commits(spark.read.parquet(store), group=group).select("partition", "position")
+    start = common.materialize(live.groupBy("partition").agg(F.min("offset").alias("least")).join(own, "partition", "left")
+                               .select("partition", F.coalesce("position", "least").alias("start_offset")), name="start")
+    half = live.join(start, "partition").filter("offset >= start_offset").select(F.percentile_approx("offset", 0.5)).first()[0]
+    for k, part in enumerate((F.col("offset") < F.lit(half), F.lit(True))):
+        commits = spark.read.parquet(store)
+        last = commits.filter(F.col("consumer_group") == group).agg(F.max("committed_at")).first()[0]
+        stream = Pos.unread_messages(read_messages(spark, topic_source(folder)), commits, group).filter(F.coalesce(part, F.lit(False)))
+        run_to_end(archiver.start_archiver(stream, work, f"{work}/checkpoint-{k}", None, group, store, last))
+    count = lambda name: spark.read.parquet(f"{work}/{name}").groupBy("partition").agg(F.count("*").alias(f"n_{name}"))
+    now = Pos.latest_commits(spark.read.parquet(store), group=group).select("partition", "position")
+    rows = start.join(now, "partition", "left").join(count("archive"), "partition", "left").join(count("quarantine"), "partition", "left")
+    return rows.select("partition", "start_offset", F.coalesce("position", "start_offset").alias("position"),
+                       F.coalesce("n_archive", F.lit(0)).cast("bigint").alias("n_archived"),
+                       F.coalesce("n_quarantine", F.lit(0)).cast("bigint").alias("n_quarantined"))
+
+
+def train_on_archived_topic(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Archive the live topic, then train, evaluate and save the response model on
+    exactly that archive."""
+    archive = load_archive(spark, f"{_run_archiver(spark, folder)}/archive")
+    fitted = training.train_and_evaluate(archive, model_path or scratch_path(spark, "model"))
+    return fitted.select(F.lit(archive.count()).cast("bigint").alias("archived"), "train_rows", "test_rows", "coef_lat",
+                         "coef_lon", "intercept", "auc")
+
+
 def _newest_model(spark: SparkSession, folder: str) -> Mdl.ResponseModel:
     return Mdl.select_registry_model(common.registry(spark, folder))
 

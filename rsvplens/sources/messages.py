@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE, LIVE_TOPIC
+from ..session import path_exists
 
 
 @dataclass
@@ -83,7 +84,7 @@ def publish_messages(df: DataFrame, text_col: str, topic: str, sink_format: str,
                      options: dict | None = None) -> None:
     """Writes `df` as messages of `topic`: to Kafka (`location` = bootstrap
     servers; the broker assigns partition, offset and timestamp) or to a
-    folder of envelope Parquet files."""
+    folder of envelope Parquet files, which `read_messages` takes as a topic."""
     msgs = as_messages(df, text_col, topic)
     if sink_format == "kafka":
         w = msgs.write.format("kafka").option("kafka.bootstrap.servers", location).option("topic", topic)
@@ -91,4 +92,13 @@ def publish_messages(df: DataFrame, text_col: str, topic: str, sink_format: str,
             w = w.option(k, v)
         w.save()
     else:
-        msgs.write.mode("append").parquet(location)
+        # Every task writes a partition of its own; offsets go on after those already there.
+        spark = df.sparkSession
+        end = 0
+        if path_exists(spark, location):
+            end = spark.read.parquet(location).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+        place = F.monotonically_increasing_id()
+        (msgs.withColumn("partition", F.shiftright(place, 33).cast("int"))
+         .withColumn("offset", place.bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(end))
+         .withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
+         .write.mode("append").parquet(location))

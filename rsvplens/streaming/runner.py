@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -23,7 +25,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def write_batch_folder(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_folder(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", run: str | None = None) -> None:
     """Writes one micro-batch's rows to `<root>/epoch=<n>`, replacing that
-    folder, so a replayed batch leaves exactly one copy."""
-    df.write.mode("overwrite").format(fmt).save(f"{root}/epoch={batch_id}")
+    folder, so a replayed batch leaves exactly one copy. Batch numbers start
+    again with every checkpoint, so where several runs share `root`, `run` keeps
+    their folders apart (`<root>/run=<run>/epoch=<n>`)."""
+    df.write.mode("overwrite").format(fmt).save(f"{root}{f'/run={run}' if run else ''}/epoch={batch_id}")
+
+
+def run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint: the same after a restart
+    from it, another for a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]

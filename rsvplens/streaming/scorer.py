@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import messages as M
 from ..operators.model import ResponseModel
 from .archiver import commit_positions
-from .runner import with_trigger, write_batch_folder
+from .runner import run_id, with_trigger, write_batch_folder
 
 SCORE_INTERVAL = "3 seconds"
 SCORED_COLUMNS = ["partition", "offset", "group_city", "group_lat", "group_lon", "response",
@@ -50,10 +50,10 @@ def start_committing_scorer(stream: DataFrame, model: ResponseModel, out_dir: st
     group's next positions are committed after the batch is written."""
 
     def run(batch: DataFrame, n: int) -> None:
-        batch = batch.persist()
+        batch, run_ = batch.persist(), run_id(batch.sparkSession, checkpoint)
         try:
-            write_batch_folder(score_messages(batch, model, require_complete), f"{out_dir}/scored", n, "json")
-            commit_positions(batch, f"{out_dir}/commits", group, n)
+            write_batch_folder(score_messages(batch, model, require_complete), f"{out_dir}/scored", n, "json", run_)
+            commit_positions(batch, f"{out_dir}/commits", group, n, run_)
         finally:
             batch.unpersist()
 

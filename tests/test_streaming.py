@@ -10,7 +10,7 @@ from rsvplens.operators import model as Mdl
 from rsvplens.operators import online as O
 from rsvplens.sources.messages import TopicSource, read_messages
 from rsvplens.streaming import archiver, learner, scorer
-from rsvplens.streaming.runner import run_to_end
+from rsvplens.streaming.runner import run_id, run_to_end
 
 from .conftest import data_dir
 
@@ -51,8 +51,8 @@ def test_archiver_restart_and_replay(spark, live, workdir):
     b = O.time_batch_id()
     first = live.filter((F.col("topic") == "rsvp.live") & (b >= c0) & (b < c1))
     before = sorted(tuple(r) for r in spark.read.parquet(f"{out}/archive").collect())
-    archiver.archive_batch(first, 0, out)
-    archiver.archive_batch(first, 0, out)
+    archiver.archive_batch(first, 0, out, run=run_id(spark, ckpt))
+    archiver.archive_batch(first, 0, out, run=run_id(spark, ckpt))
     after = sorted(tuple(r) for r in spark.read.parquet(f"{out}/archive").collect())
     assert after == before
     offsets = spark.read.parquet(f"{out}/offsets").collect()
