@@ -93,7 +93,9 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
                 yield found[["doc_id", "key", "low", "high"]]
 
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    places = texts.mapInPandas(anchors, "doc_id long, key long, low int, high int").repartition("key")
+    # Written first, so that counting combines before the shuffle and the join can split
+    # an anchor that very many places have.
+    places = written(texts.mapInPandas(anchors, "doc_id long, key long, low int, high int"), "places")
     several = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     by_document = written(places.join(several, "key").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "low", "high")).alias("places")), "repeated-places")
