@@ -81,14 +81,15 @@ def _similar(pairs: DataFrame, members: DataFrame, threshold: float, shingle_cha
 
 
 def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
-                         rows: int = 4) -> DataFrame:
+                         rows: int = 4, pivot_rounds: int = 3) -> DataFrame:
     """node and component (both structs of doc_id and line_no) of distinct lines that
     are linked to others; component is the group's first line.
 
-    Within a band, every line is first compared with the band's first one. That joins
-    most groups, however large, at a cost in proportion to their size. Lines then still
-    apart from their band's first are compared with all lines of the band outside their
-    own group, so that no link between groups is missed.
+    In each of `pivot_rounds` rounds, one line of every band that is apart from the
+    band's first one is compared with all lines of the band outside its own group. That
+    joins most groups, however large, at a cost in proportion to their size. Lines still
+    apart after that are compared with all others of the band outside their group, so
+    that no link between groups is missed.
     """
     bands_ = written(shared_bands(_lines(documents), shingle_chars, bands, rows)
                      .select("band", F.struct("doc_id", "line_no").alias("line_id")), "line-bands")
@@ -96,22 +97,33 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
     members = written(text.select("line_id", _units(F.col("line")).alias("units")), "similar-line-texts")
 
-    first = bands_.groupBy("band").agg(F.min("line_id").alias("first"))
-    stars = bands_.join(first, "band").where("line_id > first").select(F.col("line_id").alias("a"), F.col("first").alias("b"))
-    links = written(_similar(stars, members, threshold, shingle_chars), "line-links")
-    groups = connected_components(links)
+    links, groups = None, None
+    for _ in range(pivot_rounds):
+        named = _named(bands_, groups)
+        pivots = _mixed(named).where("group != main").groupBy("band").agg(F.min(F.struct("line_id", "group")).alias("p"))
+        pairs = named.join(pivots, "band").where("group != p.group").select(F.col("line_id").alias("a"), F.col("p.line_id").alias("b"))
+        found = _similar(pairs, members, threshold, shingle_chars)
+        links = written(found if links is None else links.union(found), "line-links")
+        groups = connected_components(links)
+    mixed = _mixed(_named(bands_, groups))
+    apart = mixed.where("group != main").select("band", F.col("line_id").alias("a"), F.col("group").alias("own"))
+    across = apart.join(mixed, "band").where("own != group and (own > group or group = main)").select("a", F.col("line_id").alias("b"))
+    return connected_components(links.union(_similar(across, members, threshold, shingle_chars)))
+
+
+def _named(bands: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """`bands` with the group that each line belongs to so far."""
+    if groups is None:
+        return bands.withColumn("group", F.col("line_id"))
+    return written(bands.join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "band", "line_id", F.coalesce("component", "line_id").alias("group")), "line-groups")
 
-    named = bands_.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "band", "line_id", F.coalesce("component", "line_id").alias("group"))
-    named = written(named, "line-groups")
+
+def _mixed(named: DataFrame) -> DataFrame:
+    """The rows of bands that hold several groups, with the group of the first line as main."""
     main = named.groupBy("band").agg(F.min(F.struct("line_id", "group")).alias("m"), F.min("group").alias("least"),
-                                     F.max("group").alias("most")).where("least < most").select("band", F.col("m.group").alias("main"))
-    mixed = named.join(main, "band")
-    apart = mixed.where("group != main").select("band", F.col("line_id").alias("a"), F.col("group").alias("own"))
-    across = apart.join(mixed, "band").where((F.col("own") > F.col("group")) | (F.col("group") == F.col("main"))).where(
-        "own != group").select("a", F.col("line_id").alias("b"))
-    more = _similar(across, members, threshold, shingle_chars)
-    return connected_components(links.union(more))
+                                     F.max("group").alias("most")).where("least < most")
+    return named.join(main.select("band", F.col("m.group").alias("main")), "band")
 
 
 def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
