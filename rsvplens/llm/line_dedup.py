@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from rsvplens.llm.common import broadcast_if_small, written
 from rsvplens.llm.components import connected_components
 
+# Shingles at the start of a word are a sixth of all and shift with the text. Scripts that
+# do not part words (from U+2E80 on) use every place.
+NEXT_WORD = r"(?:[\u2e80-\x{10ffff}]|[^ \u2e80-\x{10ffff}]*+ ?)"
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, line_no and line for every line that holds more than spaces."""
     return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) != ''")
 
 
-def _units(line: Column) -> Column:
-    """Two bytes a character, so that a shingle is a slice at a known place."""
-    return F.encode(line, "UTF-16BE")
-
-
-def _starts(units: Column, shingle_chars: int) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.floor(F.length(units) / 2).cast("int") - shingle_chars, F.lit(0)))
+def _shingles(line: str, chars: int, next_start: str = "") -> Column:
+    """All runs of `chars` characters of a line, or the whole of a shorter one. After each
+    run the search skips what `next_start` matches."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*)){next_start}"), F.lit(1))
 
 
 def _signed(value: int) -> int:
@@ -45,14 +46,8 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
     """band, doc_id and line_no of the distinct lines whose band occurs more than once."""
     distinct = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
         F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
-    units = distinct.select("digest", "first.doc_id", "first.line_no", _units(F.col("first.line")).alias("units"))
-    # Shingles at the start of a word are a sixth of all and shift with the text. Scripts
-    # that do not part words (from U+2E80 on) use every place.
-    begins = (F.col("at") == 0) | (F.substring("units", F.col("at") * 2 - 1, F.lit(2)) == F.lit(b"\0 ")) | (
-        F.substring("units", F.col("at") * 2 + 1, F.lit(1)) >= F.lit(b"\x2e"))
-    hashes = (units.select("*", F.explode(_starts(F.col("units"), shingle_chars)).alias("at")).where(begins)
-              .select("digest", "doc_id", "line_no",
-                      F.xxhash64(F.substring("units", F.col("at") * 2 + 1, F.lit(2 * shingle_chars))).alias("h")))
+    hashes = distinct.select("digest", "first.doc_id", "first.line_no", F.explode(
+        _shingles("first.line", shingle_chars, NEXT_WORD)).alias("shingle")).withColumn("h", F.xxhash64("shingle"))
     # The rows of a digest are together already, so this aggregates without a shuffle.
     signed = hashes.groupBy("digest", "doc_id", "line_no").agg(
         *(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
@@ -65,19 +60,15 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
 
 def _similar(pairs: DataFrame, members: DataFrame, threshold: float, shingle_chars: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have a Jaccard similarity of `threshold` or more."""
-    def shingles(units: str) -> Column:
-        return F.array_distinct(F.transform(_starts(F.col(units), shingle_chars), lambda at: F.xxhash64(
-            F.substring(units, at * 2 + 1, F.lit(2 * shingle_chars)))))
-
     def close(sets: Column) -> Column:
         both = F.size(F.array_intersect(sets["a"], sets["b"]))
         return both >= threshold * (F.size(sets["a"]) + F.size(sets["b"]) - both)
 
-    a = members.select(F.col("line_id").alias("a"), F.col("units").alias("in_a"))
-    b = members.select(F.col("line_id").alias("b"), F.col("units").alias("in_b"))
+    a = members.select(F.col("line_id").alias("a"), F.col("line").alias("in_a"))
+    b = members.select(F.col("line_id").alias("b"), F.col("line").alias("in_b"))
     # Inside the one-element array, either set is computed once and used several times.
-    sets = F.array(F.struct(shingles("in_a").alias("a"), shingles("in_b").alias("b")))
-    return pairs.distinct().join(a, "a").join(b, "b").where(F.exists(sets, close)).select("a", "b")
+    sets = F.array(F.struct(*(F.array_distinct(_shingles(f"in_{x}", shingle_chars)).alias(x) for x in "ab")))
+    return pairs.join(a, "a").join(b, "b").where(F.exists(sets, close)).select("a", "b")
 
 
 def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
@@ -85,30 +76,35 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     """node and component (both structs of doc_id and line_no) of distinct lines that
     are linked to others; component is the group's first line.
 
-    In each of `pivot_rounds` rounds, one line of every band that is apart from the
-    band's first one is compared with all lines of the band outside its own group. That
-    joins most groups, however large, at a cost in proportion to their size. Lines still
-    apart after that are compared with all others of the band outside their group, so
-    that no link between groups is missed.
+    In each of `pivot_rounds` rounds, one line of every band, picked at random outside the
+    group of the band's first line, is compared with all lines of the band outside its own
+    group. That joins most groups, however large, at a cost in proportion to their size.
+    Lines still apart after that are compared with all others of the band outside their
+    group, so that no link between groups is missed. No pair is compared twice.
     """
     bands_ = written(shared_bands(_lines(documents), shingle_chars, bands, rows)
                      .select("band", F.struct("doc_id", "line_no").alias("line_id")), "line-bands")
     wanted = broadcast_if_small(written(bands_.select("line_id").distinct(), "similar-lines"))
     text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
-    members = written(text.select("line_id", _units(F.col("line")).alias("units")), "similar-line-texts")
-
-    links, groups = None, None
-    for _ in range(pivot_rounds):
-        named = _named(bands_, groups)
-        pivots = _mixed(named).where("group != main").groupBy("band").agg(F.min(F.struct("line_id", "group")).alias("p"))
-        pairs = named.join(pivots, "band").where("group != p.group").select(F.col("line_id").alias("a"), F.col("p.line_id").alias("b"))
+    members = written(text.select("line_id", "line"), "similar-line-texts")
+
+    compared, links, groups = None, None, None
+    for turn in range(pivot_rounds + 1):
+        mixed = _mixed(_named(bands_, groups))
+        if turn < pivot_rounds:
+            pivots = mixed.where("group != main").groupBy("band").agg(
+                F.min(F.struct(F.xxhash64("line_id", F.lit(turn)), "line_id", "group")).alias("p"))
+            pairs = mixed.join(pivots, "band").where("group != p.group").select("line_id", F.col("p.line_id").alias("other"))
+        else:
+            apart = mixed.where("group != main").select("band", F.col("line_id").alias("other"), F.col("group").alias("own"))
+            pairs = apart.join(mixed, "band").where("own != group and (own > group or group = main)").select("line_id", "other")
+        pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
+        pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "line-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         found = _similar(pairs, members, threshold, shingle_chars)
         links = written(found if links is None else links.union(found), "line-links")
         groups = connected_components(links)
-    mixed = _mixed(_named(bands_, groups))
-    apart = mixed.where("group != main").select("band", F.col("line_id").alias("a"), F.col("group").alias("own"))
-    across = apart.join(mixed, "band").where("own != group and (own > group or group = main)").select("a", F.col("line_id").alias("b"))
-    return connected_components(links.union(_similar(across, members, threshold, shingle_chars)))
+    return groups
 
 
 def _named(bands: DataFrame, groups: DataFrame | None) -> DataFrame:
