@@ -88,7 +88,7 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
     text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
     members = written(text.select("line_id", "line"), "similar-line-texts")
 
-    compared, links, groups = None, None, None
+    compared, groups = None, None
     for turn in range(pivot_rounds + 1):
         mixed = _mixed(_named(bands_, groups))
         if turn < pivot_rounds:
@@ -101,9 +101,11 @@ def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_c
         pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
         pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "line-pairs")
         compared = pairs if compared is None else compared.union(pairs)
-        found = _similar(pairs, members, threshold, shingle_chars)
-        links = written(found if links is None else links.union(found), "line-links")
-        groups = connected_components(links)
+        found = written(_similar(pairs, members, threshold, shingle_chars), "line-links")
+        if groups is None:
+            groups = connected_components(found)
+        elif not found.isEmpty():
+            groups = connected_components(found.union(groups.select("node", "component")))
     return groups
 
 
