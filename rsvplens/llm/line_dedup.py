@@ -1,6 +1,6 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Equal lines are merged first by digest. Each distinct line then gets a MinHash
+Equal lines are merged first. Each distinct line then gets a MinHash
 signature over the character shingles that start a word; bands of the signature bring
 similar lines together, the exact Jaccard similarity of all their shingles is computed,
 and links join lines into groups, of which the first line stays. Everything runs as
@@ -18,6 +18,7 @@ from rsvplens.llm.components import connected_components
 # Shingles at the start of a word are a sixth of all and shift with the text. Scripts that
 # do not part words (from U+2E80 on) use every place.
 NEXT_WORD = r"(?:[\u2e80-\x{10ffff}]|[^ \u2e80-\x{10ffff}]*+ ?)"
+SKETCH_WORDS = 16
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -25,10 +26,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) != ''")
 
 
-def _shingles(line: str, chars: int, next_start: str = "") -> Column:
-    """All runs of `chars` characters of a line, or the whole of a shorter one. After each
-    run the search skips what `next_start` matches."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*)){next_start}"), F.lit(1))
+def _word_shingles(line: str, chars: int) -> Column:
+    """The runs of `chars` characters that start a word of a line, or the whole of a shorter one."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*)){NEXT_WORD}"), F.lit(1))
+
+
+def _shingles(line: str, chars: int) -> Column:
+    """All distinct runs of `chars` characters of a line, or the whole of a shorter one."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*))"), F.lit(1)))
 
 
 def _signed(value: int) -> int:
@@ -42,88 +47,93 @@ def _permuted(h: Column, k: int) -> Column:
     return turned.bitwiseXOR(F.lit(_signed(0x9E3779B97F4A7C15 * (k + 1) % (1 << 64))))
 
 
+def distinct_lines(documents: DataFrame) -> DataFrame:
+    """doc_id, line_no and line of the first place of every distinct line, with a line_id."""
+    first = _lines(documents).groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    return written(first.select("first.*", "line", F.monotonically_increasing_id().alias("line_id")), "distinct-lines")
+
+
 def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) -> DataFrame:
-    """band, doc_id and line_no of the distinct lines whose band occurs more than once."""
-    distinct = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
-        F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
-    hashes = distinct.select("digest", "first.doc_id", "first.line_no", F.explode(
-        _shingles("first.line", shingle_chars, NEXT_WORD)).alias("shingle")).withColumn("h", F.xxhash64("shingle"))
-    # The rows of a digest are together already, so this aggregates without a shuffle.
-    signed = hashes.groupBy("digest", "doc_id", "line_no").agg(
-        *(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
+    """band and line_id of the lines whose band occurs more than once."""
+    # Lines are shuffled whole, so that neither their shingles nor their signatures need to be.
+    hashes = lines.select("line_id", "line").repartition("line_id").select("line_id", F.explode(
+        _word_shingles("line", shingle_chars)).alias("shingle")).select("line_id", F.xxhash64("shingle").alias("h"))
+    signed = hashes.groupBy("line_id").agg(*(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * rows, b * rows + rows))) for b in range(bands)))
-    banded = signed.select("doc_id", "line_no", F.explode(keys).alias("band")).repartition("band")
-    several = banded.groupBy("band").agg(*(f("doc_id").alias(f"{k}_doc") for f, k in ((F.min, "a"), (F.max, "b"))),
-                                         *(f("line_no").alias(f"{k}_line") for f, k in ((F.min, "a"), (F.max, "b"))))
-    return banded.join(several.where("not (a_doc <=> b_doc) or a_line != b_line").select("band"), "band")
+    banded = signed.select("line_id", F.explode(keys).alias("band")).repartition("band")
+    several = banded.groupBy("band").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least < most")
+    return banded.join(several.select("band").hint("shuffle_hash"), "band")
+
+
+def _sketches(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """line_id, the number of its shingles, and 1024 bits of which each shingle flips one."""
+    hashes = lines.repartition("line_id").select("line_id", F.explode(_shingles("line", shingle_chars)).alias("shingle")).select(
+        "line_id", F.xxhash64("shingle").alias("h"))
+    hashes = hashes.select("line_id", F.pmod("h", F.lit(SKETCH_WORDS)).alias("word"), F.expr("shiftleft(1L, cast(shiftright(h, 32) & 63 as int))").alias("bit"))
+    return hashes.groupBy("line_id").agg(F.count("*").alias("n"), *(
+        F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(0)).alias(f"s{k}") for k in range(SKETCH_WORDS)))
+
 
+def _similar(pairs: DataFrame, lines: DataFrame, sketches: DataFrame, threshold: float, shingle_chars: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have a Jaccard similarity of `threshold` or more.
 
-def _similar(pairs: DataFrame, members: DataFrame, threshold: float, shingle_chars: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of `threshold` or more."""
+    Sketches rule out most others first: every bit that differs stands for a shingle that
+    only one line has, and similar lines have few of these for their length.
+    """
     def close(sets: Column) -> Column:
         both = F.size(F.array_intersect(sets["a"], sets["b"]))
         return both >= threshold * (F.size(sets["a"]) + F.size(sets["b"]) - both)
 
-    a = members.select(F.col("line_id").alias("a"), F.col("line").alias("in_a"))
-    b = members.select(F.col("line_id").alias("b"), F.col("line").alias("in_b"))
+    def side(df: DataFrame, x: str) -> DataFrame:
+        return df.select(*(F.col(c).alias(x if c == "line_id" else f"{c}_{x}") for c in df.columns))
+
+    apart = sum((F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    likely = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(
+        apart * (1 + threshold) <= (1 - threshold) * (F.col("n_a") + F.col("n_b")) + 1e-6).select("a", "b").distinct()
     # Inside the one-element array, either set is computed once and used several times.
-    sets = F.array(F.struct(*(F.array_distinct(_shingles(f"in_{x}", shingle_chars)).alias(x) for x in "ab")))
-    return pairs.join(a, "a").join(b, "b").where(F.exists(sets, close)).select("a", "b")
+    sets = F.array(F.struct(*(_shingles(f"line_{x}", shingle_chars).alias(x) for x in "ab")))
+    # The pairs are few bytes but much work, so they are spread again with their texts. A
+    # generator compares them, as a filter would move to before the spreading.
+    both = likely.join(side(lines, "a"), "a").join(side(lines, "b"), "b").repartition("a", "b")
+    return both.select("a", "b", F.explode(F.filter(sets, close))).select("a", "b")
 
 
-def near_duplicate_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
-                         rows: int = 4, pivot_rounds: int = 3) -> DataFrame:
-    """node and component (both structs of doc_id and line_no) of distinct lines that
-    are linked to others; component is the group's first line.
+def line_groups(lines: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12, rows: int = 4,
+                pivot_rounds: int = 3) -> DataFrame:
+    """node (a line_id) and component for those of the distinct `lines` that are linked to others.
 
     In each of `pivot_rounds` rounds, one line of every band, picked at random outside the
-    group of the band's first line, is compared with all lines of the band outside its own
+    band's first group, is compared with all lines of the band outside its own
     group. That joins most groups, however large, at a cost in proportion to their size.
     Lines still apart after that are compared with all others of the band outside their
-    group, so that no link between groups is missed. No pair is compared twice.
+    group, so that no link between groups is missed.
     """
-    bands_ = written(shared_bands(_lines(documents), shingle_chars, bands, rows)
-                     .select("band", F.struct("doc_id", "line_no").alias("line_id")), "line-bands")
-    wanted = broadcast_if_small(written(bands_.select("line_id").distinct(), "similar-lines"))
-    text = _lines(documents).withColumn("line_id", F.struct("doc_id", "line_no")).join(wanted, "line_id")
-    members = written(text.select("line_id", "line"), "similar-line-texts")
+    banded = written(shared_bands(lines, shingle_chars, bands, rows), "line-bands")
+    wanted = broadcast_if_small(banded.select("line_id").distinct())
+    texts = written(lines.select("line_id", "line").join(wanted, "line_id"), "similar-lines")
+    sketches = broadcast_if_small(written(_sketches(texts, shingle_chars), "line-sketches"), 300_000)
 
-    compared, groups = None, None
+    groups = texts.select(F.col("line_id").alias("node"), F.col("line_id").alias("component")).limit(0)
     for turn in range(pivot_rounds + 1):
-        mixed = _mixed(_named(bands_, groups))
+        named = banded.join(broadcast_if_small(groups), F.col("line_id") == F.col("node"), "left").select(
+            "band", "line_id", F.coalesce("component", "line_id").alias("group"))
+        mixed = named.join(named.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("most"))
+                           .where("main < most").select("band", "main"), "band")
         if turn < pivot_rounds:
-            pivots = mixed.where("group != main").groupBy("band").agg(
-                F.min(F.struct(F.xxhash64("line_id", F.lit(turn)), "line_id", "group")).alias("p"))
-            pairs = mixed.join(pivots, "band").where("group != p.group").select("line_id", F.col("p.line_id").alias("other"))
+            chance = F.xxhash64("line_id", F.lit(turn))
+            others = mixed.where("group != main").groupBy("band").agg(
+                F.min_by("line_id", chance).alias("other"), F.min_by("group", chance).alias("own"))
+            pairs = mixed.join(others, "band").where("group != own")
         else:
-            apart = mixed.where("group != main").select("band", F.col("line_id").alias("other"), F.col("group").alias("own"))
-            pairs = apart.join(mixed, "band").where("own != group and (own > group or group = main)").select("line_id", "other")
-        pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
-        pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "line-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = written(_similar(pairs, members, threshold, shingle_chars), "line-links")
-        if groups is None:
-            groups = connected_components(found)
-        elif not found.isEmpty():
-            groups = connected_components(found.union(groups.select("node", "component")))
+            others = mixed.where("group != main").select("band", F.col("line_id").alias("other"), F.col("group").alias("own"))
+            pairs = mixed.join(others, "band").where("group < own")
+        pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
+        found = written(_similar(pairs, texts, sketches, threshold, shingle_chars), "line-links")
+        if not found.isEmpty():
+            groups = connected_components(found.union(groups))
     return groups
 
 
-def _named(bands: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """`bands` with the group that each line belongs to so far."""
-    if groups is None:
-        return bands.withColumn("group", F.col("line_id"))
-    return written(bands.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "band", "line_id", F.coalesce("component", "line_id").alias("group")), "line-groups")
-
-
-def _mixed(named: DataFrame) -> DataFrame:
-    """The rows of bands that hold several groups, with the group of the first line as main."""
-    main = named.groupBy("band").agg(F.min(F.struct("line_id", "group")).alias("m"), F.min("group").alias("least"),
-                                     F.max("group").alias("most")).where("least < most")
-    return named.join(main.select("band", F.col("m.group").alias("main")), "band")
-
-
 def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12,
                  rows: int = 4) -> DataFrame:
     """The rows of `documents` (doc_id, text and any others) with the lines that stay as
@@ -136,14 +146,12 @@ def dedupe_lines(documents: DataFrame, threshold: float = 0.8, shingle_chars: in
     lines. Rows that share a doc_id count as one document; lines with a null doc_id
     are compared like others and come first.
     """
-    texts = documents.select("doc_id", "text")
-    groups = near_duplicate_lines(texts, threshold, shingle_chars, bands, rows)
-    later = groups.where("node != component").select("node.*")
-    first = _lines(texts).groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first")).select("first.*")
-    same = first["doc_id"].eqNullSafe(later["doc_id"]) & (first["line_no"] == later["line_no"])
-    stay = first.join(later, same, "left_anti").groupBy("doc_id").agg(F.collect_set("line_no").alias("stay"))
-    stay = broadcast_if_small(written(stay, "lines-that-stay"))
+    lines = distinct_lines(documents.select("doc_id", "text"))
+    groups = broadcast_if_small(written(line_groups(lines, threshold, shingle_chars, bands, rows), "line-groups"))
+    placed = lines.select("doc_id", "line_no", "line_id").join(groups, F.col("line_id") == F.col("node"))
+    firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no", "line_id")).alias("first"))
+    later = groups.join(firsts, "component").where("node != first.line_id").select(F.col("node").alias("line_id"))
+    stay = lines.join(later, "line_id", "left_anti").groupBy("doc_id").agg(F.collect_set("line_no").alias("stay"))
     whole = documents.select(F.struct("*").alias("document"))
     split = whole.join(stay, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left").select(
         "document", F.split("document.text", "\n").alias("lines"), F.coalesce("stay", F.array().cast("array<int>")).alias("stay"))
