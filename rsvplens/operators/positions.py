@@ -55,6 +55,13 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, topic: str = LIVE_TOPI
                     F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
 
 
+def starting_offsets(commits: DataFrame, group: str, topic: str = LIVE_TOPIC) -> dict[int, int]:
+    """`group`'s committed position by partition, for a source to start from. Partitions
+    without a commit are left out; the result has one entry per partition of the topic."""
+    rows = latest_commits(commits, topic, group).select("partition", "position").collect()
+    return {r["partition"]: r["position"] for r in rows}
+
+
 def unread_messages(messages: DataFrame, commits: DataFrame, group: str, topic: str = LIVE_TOPIC) -> DataFrame:
     """Messages of `topic` at or beyond `group`'s committed position in their
     partition; partitions without a commit start at their earliest offset.

@@ -25,9 +25,11 @@ from . import common, training
 MESSAGES_FILE = "rsvp_messages.parquet"
 
 
-def topic_source(folder: str, topic: str = LIVE_TOPIC, max_per_trigger: int | None = None) -> TopicSource:
+def topic_source(folder: str, topic: str = LIVE_TOPIC, max_per_trigger: int | None = None,
+                 starting: str | dict = "earliest") -> TopicSource:
     """The message table in `folder` as a stream source of one topic."""
-    return TopicSource("files", folder, topic=topic, pattern=MESSAGES_FILE, max_per_trigger=max_per_trigger)
+    return TopicSource("files", folder, topic=topic, pattern=MESSAGES_FILE, max_per_trigger=max_per_trigger,
+                       starting=starting)
 
 
 def read_live_topic(spark: SparkSession, folder: str, topic: str = LIVE_TOPIC) -> DataFrame:
@@ -44,9 +46,8 @@ def read_live_topic(spark: SparkSession, folder: str, topic: str = LIVE_TOPIC) -
 def _run_archiver(spark: SparkSession, folder: str, commit_group: str | None = None,
                   resume_group: str | None = None) -> str:
     work = scratch_path(spark, "archiver")
-    stream = read_messages(spark, topic_source(folder))
-    if resume_group:
-        stream = Pos.unread_messages(stream, common.commits(spark, folder), resume_group)
+    starting = Pos.starting_offsets(common.commits(spark, folder), resume_group) if resume_group else "earliest"
+    stream = read_messages(spark, topic_source(folder, starting=starting))
     run_to_end(archiver.start_archiver(stream, work, f"{work}/checkpoint", None, commit_group))
     return work
 
@@ -138,7 +139,8 @@ def score_stream_all_rows(spark: SparkSession, folder: str) -> DataFrame:
 def resume_scoring_from_commits(spark: SparkSession, folder: str, group: str = "rsvp-scorer") -> DataFrame:
     """Scoring restarted from `group`'s committed positions, committing anew."""
     work = scratch_path(spark, "scorer")
-    stream = Pos.unread_messages(read_messages(spark, topic_source(folder)), common.commits(spark, folder), group)
+    starting = Pos.starting_offsets(common.commits(spark, folder), group)
+    stream = read_messages(spark, topic_source(folder, starting=starting))
     run_to_end(scorer.start_committing_scorer(stream, _newest_model(spark, folder), work,
                                               f"{work}/checkpoint", group, None))
     return _read_scored(spark, f"{work}/scored")

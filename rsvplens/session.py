@@ -62,11 +62,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise `df` in the checkpoint folder so later stages and retries
-    start from it instead of recomputing its lineage."""
-    spark = spark or df.sparkSession
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)

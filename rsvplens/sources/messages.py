@@ -67,10 +67,12 @@ def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = Tr
             raise ValueError("a folder source replays its files; start it from 'earliest' or offsets")
         df = reader.parquet(source.location)
     df = df.filter(F.col("topic") == source.topic)
-    if isinstance(source.starting, dict) and source.format != "kafka":
-        starts = F.create_map(*[x for p, o in source.starting.items() for x in (F.lit(int(p)), F.lit(int(o)))])
-        start = F.element_at(starts, F.col("partition"))
-        df = df.filter(start.isNull() | (F.col("offset") >= start))
+    if isinstance(source.starting, dict) and source.starting and source.format != "kafka":
+        # Plain comparisons reach the Parquet scan, which then skips what lies before them.
+        unread = ~F.col("partition").isin([int(p) for p in source.starting])
+        for p, o in source.starting.items():
+            unread = unread | ((F.col("partition") == int(p)) & (F.col("offset") >= int(o)))
+        df = df.filter(unread)
     return df
 
 

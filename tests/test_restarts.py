@@ -15,6 +15,7 @@ from rsvplens.sources.messages import TopicSource, publish_messages, read_messag
 from rsvplens.streaming import archiver, learner
 from rsvplens.streaming.runner import run_to_end
 from tests.conftest import data_dir
+from rsvplens.operators import positions as Pos
 
 NOON = datetime.datetime(2026, 10, 1, 12)
 ENVELOPE = "topic string, partition int, offset long, timestamp timestamp, value binary"
@@ -90,3 +91,16 @@ def test_odd_values_read_as_json_means_them(spark):
     assert got[2][1:] == (None, None) and got[3][1:] == (12.5, 3.0)
     stored = spark.createDataFrame([("1", '{"n":100,"s":"1.0"}'), ("2", '{"s":"1.0","n":1e2}'), ("3", '{"n":100,"s":"1"}')], "_id string, doc string")
     assert sorted((r["_id"], r["copies"]) for r in A.dedupe_archive_documents(stored).collect()) == [("1", 2), ("3", 1)]
+
+
+def test_resumed_jobs_read_what_is_unread_and_skip_the_rest_in_the_scan(spark, capsys):
+    folder = data_dir("sf0.001")
+    commits = spark.read.parquet(f"{folder}/consumer_commits.parquet")
+    starts = Pos.starting_offsets(commits, "rsvp-archiver")
+    got = read_messages(spark, streams.topic_source(folder, starting=starts), streaming=False)
+    want = Pos.unread_messages(read_messages(spark, streams.topic_source(folder), streaming=False), commits, "rsvp-archiver")
+    places = [{(r["partition"], r["offset"]) for r in df.select("partition", "offset").collect()} for df in (got, want)]
+    assert starts and places[0] == places[1] != set()
+    got.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.split("\n") if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(offset" in pushed
