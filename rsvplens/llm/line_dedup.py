@@ -1,10 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Equal lines are merged first. Each distinct line then gets a MinHash
-signature over the character shingles that start a word; bands of the signature bring
-similar lines together, the exact Jaccard similarity of all their shingles is computed,
-and links join lines into groups, of which the first line stays. Everything runs as
-DataFrame operations.
+signature over all its character shingles; bands of the signature bring similar lines
+together, the exact Jaccard similarity of their shingles is computed, and links join
+lines into groups, of which the first line stays. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 from rsvplens.llm.common import broadcast_if_small, written
 from rsvplens.llm.components import connected_components
 
-# Shingles at the start of a word are a sixth of all and shift with the text. Scripts that
-# do not part words (from U+2E80 on) use every place.
-NEXT_WORD = r"(?:[\u2e80-\x{10ffff}]|[^ \u2e80-\x{10ffff}]*+ ?)"
 SKETCH_WORDS = 16
 
 
@@ -26,16 +22,21 @@ def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) != ''")
 
 
-def _word_shingles(line: str, chars: int) -> Column:
-    """The runs of `chars` characters that start a word of a line, or the whole of a shorter one."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*)){NEXT_WORD}"), F.lit(1))
-
-
 def _shingles(line: str, chars: int) -> Column:
     """All distinct runs of `chars` characters of a line, or the whole of a shorter one."""
     return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*))"), F.lit(1)))
 
 
+def _shingle_hashes(lines: DataFrame, chars: int) -> DataFrame:
+    """line_id and h, the hash of a shingle, for every place of every line."""
+    # Four bytes a character, so that a shingle is cut out without counting from the start.
+    # Lines are shuffled whole, so that neither their shingles nor what is made of them need to be.
+    wide = lines.select("line_id", "line").repartition("line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
+    last = F.greatest(F.octet_length("wide") - 4 * chars, F.lit(0))
+    places = wide.select("line_id", "wide", F.explode(F.sequence(F.lit(1), last + 1, F.lit(4))).alias("place"))
+    return places.select("line_id", F.xxhash64(F.substring("wide", F.col("place"), F.lit(4 * chars))).alias("h"))
+
+
 def _signed(value: int) -> int:
     return (value + (1 << 63)) % (1 << 64) - (1 << 63)
 
@@ -55,10 +56,7 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
 
 def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) -> DataFrame:
     """band and line_id of the lines whose band occurs more than once."""
-    # Lines are shuffled whole, so that neither their shingles nor their signatures need to be.
-    hashes = lines.select("line_id", "line").repartition("line_id").select("line_id", F.explode(
-        _word_shingles("line", shingle_chars)).alias("shingle")).select("line_id", F.xxhash64("shingle").alias("h"))
-    signed = hashes.groupBy("line_id").agg(*(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
+    signed = _shingle_hashes(lines, shingle_chars).groupBy("line_id").agg(*(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * rows, b * rows + rows))) for b in range(bands)))
     banded = signed.select("line_id", F.explode(keys).alias("band")).repartition("band")
     several = banded.groupBy("band").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least < most")

@@ -158,6 +158,13 @@ def test_near_duplicate_lines_leave_one(spark):
         assert tuple(r["line_counts"]) == (len(own), len(own) - len(want))
 
 
+def test_short_lines_with_a_changed_character_leave_one(spark):
+    rng = random.Random(13)
+    lines = [rng.choice(" /\t").join("".join(rng.choice("abcdefghijklmnop") for _ in range(10)) for _ in range(rng.choice([2, 3]))) for _ in range(200)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(x.capitalize() for x in lines))]
+    assert {r["doc_id"]: r["line_counts"]["n_removed"] for r in line_dedup.dedupe_lines(frame(spark, rows)).collect()} == {1: 0, 2: 200}
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(8)
     items = [(i, sentence(rng, 30, 9000)) for i in range(12)] + [(50, None), (51, ""), (52, "two words")]
