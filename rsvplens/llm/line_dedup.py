@@ -15,6 +15,8 @@ from rsvplens.llm.common import broadcast_if_small, written
 from rsvplens.llm.components import connected_components
 
 SKETCH_WORDS = 16
+# A band with more lines than this outside its first group is not compared pair by pair.
+PAIRED_LINES = 100
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -96,6 +98,33 @@ def _similar(pairs: DataFrame, lines: DataFrame, sketches: DataFrame, threshold:
     return both.select("a", "b", F.explode(F.filter(sets, close))).select("a", "b")
 
 
+def _sharing_rare_shingles(lines: DataFrame, threshold: float, shingle_chars: int) -> DataFrame:
+    """Pairs (line_id, other) of `lines` (line_id, line, group) of different groups, among
+    them all whose shingles have a Jaccard similarity of `threshold` or more.
+
+    With the shingles of each line in one order, rarest first, two lines that have k in
+    common have the first of these before the last k - 1 of either line. So lines are
+    joined on such early shingles alone, which lines that merely share a common part do
+    not have in common.
+    """
+    hashes = _shingle_hashes(lines, shingle_chars).distinct()
+    counted = hashes.join(hashes.groupBy("h").agg(F.count("*").alias("n")), "h")
+    ranked = counted.groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("n", "h"))).alias("all")).select(
+        "line_id", F.size("all").alias("size"), F.posexplode("all").alias("rank", "x"))
+    # Similar lines have at least this share of the sum of their sizes in common.
+    share = threshold / (1 + threshold)
+    early = written(ranked.where(F.col("size") - F.col("rank") >= threshold * F.col("size") - 1e-6).join(
+        lines.select("line_id", "group"), "line_id").select("line_id", "group", "size", "rank", F.col("x.h").alias("h")), "rare-shingles")
+    mixed = early.groupBy("h").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("h")
+    early = early.join(mixed, "h")
+    # The smaller line of a pair shares more of its own shingles than the larger one must.
+    small = early.where(F.col("size") - F.col("rank") >= 2 * share * F.col("size") - 1e-6).select(
+        "h", F.col("line_id").alias("other"), F.col("group").alias("own"), F.col("size").alias("s"), F.col("rank").alias("r"))
+    common = share * (F.col("size") + F.col("s")) - 1e-6
+    return early.join(small, "h").where((F.col("group") != F.col("own")) & (F.col("s") <= F.col("size")) & (
+        F.col("size") - F.col("rank") >= common) & (F.col("s") - F.col("r") >= common)).select("line_id", "other").distinct()
+
+
 def line_groups(lines: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, bands: int = 12, rows: int = 4,
                 pivot_rounds: int = 3) -> DataFrame:
     """node (a line_id) and component for those of the distinct `lines` that are linked to others.
@@ -104,7 +133,8 @@ def line_groups(lines: DataFrame, threshold: float = 0.8, shingle_chars: int = 8
     band's first group, is compared with all lines of the band outside its own
     group. That joins most groups, however large, at a cost in proportion to their size.
     Lines still apart after that are compared with all others of the band outside their
-    group, so that no link between groups is missed.
+    group, so that no link between groups is missed; where these are many, only with those
+    that share a shingle which similar lines must have in common.
     """
     banded = written(shared_bands(lines, shingle_chars, bands, rows), "line-bands")
     wanted = broadcast_if_small(banded.select("line_id").distinct())
@@ -123,8 +153,14 @@ def line_groups(lines: DataFrame, threshold: float = 0.8, shingle_chars: int = 8
                 F.min_by("line_id", chance).alias("other"), F.min_by("group", chance).alias("own"))
             pairs = mixed.join(others, "band").where("group != own")
         else:
-            others = mixed.where("group != main").select("band", F.col("line_id").alias("other"), F.col("group").alias("own"))
-            pairs = mixed.join(others, "band").where("group < own")
+            mixed = written(mixed, "open-bands")
+            wide = written(mixed.where("group != main").groupBy("band").count().where(F.col("count") > PAIRED_LINES).select("band"), "wide-bands")
+            few = mixed.join(wide, "band", "left_anti")
+            others = few.where("group != main").select("band", F.col("line_id").alias("other"), F.col("group").alias("own"))
+            pairs = few.join(others, "band").where("group < own").select("line_id", "other")
+            if not wide.isEmpty():
+                many = mixed.join(wide, "band", "left_semi").select("line_id", "group").distinct()
+                pairs = pairs.union(_sharing_rare_shingles(texts.join(many, "line_id"), threshold, shingle_chars))
         pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
         found = written(_similar(pairs, texts, sketches, threshold, shingle_chars), "line-links")
         if not found.isEmpty():

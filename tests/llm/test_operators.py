@@ -165,6 +165,30 @@ def test_short_lines_with_a_changed_character_leave_one(spark):
     assert {r["doc_id"]: r["line_counts"]["n_removed"] for r in line_dedup.dedupe_lines(frame(spark, rows)).collect()} == {1: 0, 2: 200}
 
 
+def test_unlike_lines_with_a_common_part_are_not_all_compared(spark, monkeypatch):
+    rng, compared, similar = random.Random(14), [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    # Made-up addresses; every tenth has a longer twin.
+    lines = ["https://example.com/watch?v=" + "".join(rng.choice("abcdefghijklmnop") for _ in range(11)) for _ in range(1500)]
+    rows = list(enumerate(lines + [f"{x}#" for x in lines[::10]]))
+    groups = line_dedup.line_groups(frame(spark, rows, "line_id long, line string")).collect()
+    assert {(r["node"], r["component"]) for r in groups} == {(x, 10 * k) for k in range(150) for x in (10 * k, 1500 + k)}
+    assert sum(compared) < 40 * len(rows)
+
+
+def test_similar_lines_share_rare_shingles(spark):
+    rng = random.Random(15)
+    make = lambda n: "".join(rng.choice("abcd") for _ in range(n))
+    lines = ["tiny", "tinier"]
+    for core in (make(40), make(90)):
+        lines += [make(rng.randrange(12)) + core + make(rng.randrange(12)) for _ in range(60)]
+    sets = [{s[i:i + 8] for i in range(max(len(s) - 7, 1))} for s in lines]
+    close = {(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = frame(spark, [(i, x, i) for i, x in enumerate(lines)], "line_id long, line string, group long")
+    found = {tuple(sorted(r)) for r in line_dedup._sharing_rare_shingles(rows, 0.8, 8).collect()}
+    assert close <= found and len(found) < 1.3 * len(close)
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(8)
     items = [(i, sentence(rng, 30, 9000)) for i in range(12)] + [(50, None), (51, ""), (52, "two words")]
