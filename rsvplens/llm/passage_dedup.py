@@ -57,8 +57,8 @@ def find_copied_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     def solve(pieces: pd.DataFrame) -> list[list[tuple[int, int]]]:
         return parse_pieces(pieces["piece"].tolist(), pieces["first"].to_numpy(), size)
 
-    return repeated_windows(documents, words_of, lambda words, a, b: b" ".join(words[a:b]), GRAM_WORDS, size, solve,
-                            F.col("doc_id") > F.col("first"))
+    return repeated_windows(documents, words_of, lambda words, a, b: b" ".join(words[a:b]), lambda piece: piece.split(b" "),
+                            GRAM_WORDS, size, solve, F.col("doc_id") > F.col("first"))
 
 
 def remove_copied_passages(documents: DataFrame, size: int = 50) -> DataFrame:

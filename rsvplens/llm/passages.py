@@ -8,6 +8,7 @@ that holds all windows of its anchor, and pieces with equal anchors are compared
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from rsvplens.llm.common import text_blocks, written
 
 BASE = 0x9E3779B97F4A7C15 | 1
 HALF = np.uint64(32)
+# Pieces of about this size are compared at a time.
+SHARD_BYTES = 16 << 20
 
 
 def _powers(base: int, n: int, cache: dict[int, np.ndarray] = {}) -> np.ndarray:
@@ -51,11 +54,12 @@ def find_anchors(values: np.ndarray, lengths: np.ndarray, gram: int, window: int
     """Anchors of all windows of the sequences that `values` (uint64) holds end to end.
 
     Returns row (the sequence), key (hash of the gram), low and high (the first and last
-    start of the windows that have this anchor, counted within the sequence)."""
+    start of the windows that have this anchor) and at (its own start), counted within the
+    sequence."""
     n = len(values)
     counts = np.maximum(lengths - window + 1, 0)
     if not counts.sum():
-        return pd.DataFrame({k: np.zeros(0, np.int64) for k in ("row", "key", "low", "high")})
+        return pd.DataFrame({k: np.zeros(0, np.int64) for k in ("row", "key", "low", "high", "at")})
     grams = string_hashes(values, slice(0, n - gram + 1), slice(gram, n + 1))
     grams ^= grams >> HALF
     grams *= np.uint64(0xD6E8FEB86659FD93)
@@ -68,17 +72,57 @@ def find_anchors(values: np.ndarray, lengths: np.ndarray, gram: int, window: int
     at = (least[start + first[row]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:] != row[:-1])]))
     last = np.concatenate([new[1:], [len(row)]]) - 1
-    return pd.DataFrame({"row": row[new], "key": grams[at[new]].view(np.int64), "low": start[new], "high": start[last]})
+    return pd.DataFrame({"row": row[new], "key": grams[at[new]].view(np.int64), "low": start[new], "high": start[last],
+                         "at": at[new] - first[row[new]]})
+
+
+def _divided(cuts: DataFrame, parts: Callable[[bytes], object], cut: Callable[[object, int, int], bytes],
+             window: int, max_bytes: int) -> DataFrame:
+    """`cuts` with new keys for the places of every key whose distinct pieces exceed `max_bytes`.
+
+    Such places are cut in two by how far their windows start before the anchor (near to
+    far units). All windows of a half hold the same stretch around the anchor, which is
+    longer than what they shared before and becomes the key. Equal windows still meet, and
+    this goes on until the pieces of a key are few or all equal.
+    """
+    def halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for x in batch.itertuples(index=False):
+                held, middle = parts(x.piece), (x.near + x.far) // 2
+                for near, far in ((x.near, middle), (middle + 1, x.far)):
+                    low, high = max(x.low, x.at - far), min(x.high, x.at - near)
+                    if low <= high:
+                        shared = b"%d %d " % (near, far) + cut(held, x.at - near - x.low, x.at - far + window - x.low)
+                        key = int.from_bytes(hashlib.sha256(shared).digest()[:8], "big", signed=True)
+                        piece = cut(held, low - x.low, high + window - x.low)
+                        out.append((x.doc_id, key, low, high, x.at, near, far, piece, hashlib.sha256(piece).digest()))
+            yield pd.DataFrame(out, columns=columns)
+
+    columns = ["doc_id", "key", "low", "high", "at", "near", "far", "piece", "digest"]
+    rest, done = cuts.select(columns), []
+    while True:
+        sized = rest.where("near < far").select("key", "digest", F.length("piece").alias("size"))
+        # Few keys can have so many bytes, so they fit everywhere.
+        likely = sized.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > max_bytes).select("key")
+        large = written(sized.join(F.broadcast(likely), "key").groupBy("key", "digest").agg(F.max("size").alias("size")).groupBy("key").agg(
+            F.sum("size").alias("size"), F.count("*").alias("n")).where((F.col("size") > max_bytes) & (F.col("n") > 1)).select("key"), "large-anchors")
+        if large.isEmpty():
+            for part in done:
+                rest = rest.union(part)
+            return rest
+        done.append(rest.join(F.broadcast(large), "key", "left_anti").select(columns))
+        rest = written(rest.join(F.broadcast(large), "key").select(columns).mapInPandas(halves, rest.schema), "divided-pieces")
 
 
 def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarray, object]],
-                     cut: Callable[[object, int, int], bytes], gram: int, window: int,
+                     cut: Callable[[object, int, int], bytes], parts: Callable[[bytes], object], gram: int, window: int,
                      solve: Callable[[pd.DataFrame], list[list[tuple[int, int]]]], whole: Column) -> DataFrame:
     """doc_id, start and end (in units) of stretches of `documents` (doc_id long, text)
     covered by windows that `solve` or `whole` mark. Null ids and texts have none.
 
     `units` turns a text into hashes of its units (bytes or words) and something that
-    `cut` takes slices of. Equal pieces, however many, are compared once: `solve` gets
+    `cut` takes slices of; `parts` turns such a slice into the same again. Equal pieces, however many, are compared once: `solve` gets
     rows of key, first (the smallest doc_id that holds the piece) and piece, and returns
     the marked stretches of each. `whole` says, from doc_id, first and copies, when a
     place is marked throughout because other places hold the same piece.
@@ -90,15 +134,15 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
                 values = [units(t)[0] for t in texts[part]]
                 found = find_anchors(np.concatenate(values), np.array([len(v) for v in values]), gram, window)
                 found["doc_id"] = ids[part][found["row"]]
-                yield found[["doc_id", "key", "low", "high"]]
+                yield found[["doc_id", "key", "low", "high", "at"]]
 
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     # Written first, so that counting combines before the shuffle and the join can split
     # an anchor that very many places have.
-    places = written(texts.mapInPandas(anchors, "doc_id long, key long, low int, high int"), "places")
+    places = written(texts.mapInPandas(anchors, "doc_id long, key long, low int, high int, at int"), "places")
     several = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     by_document = written(places.join(several, "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "low", "high")).alias("places")), "repeated-places")
+        F.collect_list(F.struct("key", "low", "high", "at")).alias("places")), "repeated-places")
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -110,22 +154,22 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
 
     cuts = texts.join(by_document, "doc_id").select("doc_id", "places", pieces("text", "places").alias("pieces"))
     cuts = cuts.select("doc_id", F.explode(F.arrays_zip("places", "pieces")).alias("x")).select(
-        "doc_id", "x.places.*", F.col("x.pieces").alias("piece"), F.unhex(F.sha2("x.pieces", 256)).alias("digest"))
-    cuts = written(cuts, "repeated-pieces")
+        "doc_id", "x.places.*", F.lit(0).alias("near"), F.lit(window - gram).alias("far"), F.col("x.pieces").alias("piece"), F.unhex(F.sha2("x.pieces", 256)).alias("digest"))
+    cuts = _divided(written(cuts, "repeated-pieces"), parts, cut, window, SHARD_BYTES)
 
     def solved(rows: pd.DataFrame) -> pd.DataFrame:
         marked = [[{"start": a, "end": b} for a, b in spans] for spans in solve(rows)]
         return pd.DataFrame({"digest": rows["digest"], "first": rows["first"], "copies": rows["copies"], "marked": marked})
 
     distinct = cuts.groupBy("key", "digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("piece").alias("piece"))
-    results = by_shard(distinct, solved, "digest binary, first long, copies long, marked array<struct<start: int, end: int>>")
+    results = by_shard(distinct, solved, "digest binary, first long, copies long, marked array<struct<start: int, end: int>>", SHARD_BYTES)
     everything = F.array(F.struct(F.lit(0).alias("start"), (F.col("high") - F.col("low") + window).alias("end")))
     spans = cuts.select("doc_id", "low", "high", "digest").join(results, "digest").select(
         "doc_id", "low", F.explode(F.when(whole, everything).otherwise(F.col("marked"))).alias("s"))
     return spans.select("doc_id", (F.col("low") + F.col("s.start")).alias("start"), (F.col("low") + F.col("s.end")).alias("end"))
 
 
-def by_shard(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_bytes: int = 16 << 20) -> DataFrame:
+def by_shard(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_bytes: int) -> DataFrame:
     """Apply `solve` to shards of `rows` (key, piece, ...) that hold whole keys and
     about `max_bytes` of pieces."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -149,7 +149,7 @@ def find_repeated_strings(documents: DataFrame, size: int = 200) -> DataFrame:
         spans = iter(covered(found[end - n:end], size) for end, n in zip(ends, lengths))
         return [next(spans) if o else [] for o in open_]
 
-    return repeated_windows(documents, bytes_of, lambda data, a, b: data[a:b], GRAM_BYTES, size, solve, F.col("copies") > 1)
+    return repeated_windows(documents, bytes_of, lambda data, a, b: data[a:b], lambda piece: piece, GRAM_BYTES, size, solve, F.col("copies") > 1)
 
 
 def remove_repeated_strings(documents: DataFrame, size: int = 200) -> DataFrame:

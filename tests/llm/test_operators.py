@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rsvplens.llm import (bpe, decontamination, language_id, line_dedup, page_archive, passage_dedup, quality_classifier,
-                          quality_rules, simhash, suffix_dedup)
+                          passages, quality_rules, simhash, suffix_dedup)
 from rsvplens.llm.components import connected_components
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -81,6 +81,28 @@ def test_repeated_strings_match_every_window(spark):
         assert got[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_common_sentence_is_divided(spark, monkeypatch):
+    rng, sizes, by_shard = random.Random(16), [], passages.by_shard
+    monkeypatch.setattr(passages, "SHARD_BYTES", 5000)
+
+    def watched(rows, *rest):
+        sizes.append(rows.groupBy("key").agg(F.sum(F.length("piece")).alias("n"), F.count("*").alias("k")).where("k > 1").agg(F.max("n")).first()[0])
+        return by_shard(rows, *rest)
+
+    monkeypatch.setattr(passages, "by_shard", watched)
+    common = sentence(rng, 30)[:120]
+    texts = [f"{sentence(rng, 60, 9000)} {common} {sentence(rng, 60, 9000)}" for _ in range(120)]
+    texts += [sentence(rng, 9, 9000) + t[250:600] for t in texts[:20]]
+    seen = {}
+    for k, t in enumerate(texts):
+        for i in range(len(t) - 199):
+            seen.setdefault(t[i:i + 200], []).append((k, i))
+    want = {(k, x) for places in seen.values() if len(places) > 1 for k, i in places for x in range(i, i + 200)}
+    found = suffix_dedup.find_repeated_strings(frame(spark, list(enumerate(texts)))).collect()
+    assert want and {(r["doc_id"], x) for r in found for x in range(r["start"], r["end"])} == want
+    assert max(sizes) <= 5000
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(5)
     for _ in range(60):
