@@ -1,10 +1,10 @@
-"""Removal of passages that an earlier document holds, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document holds, by an index of word strings.
 
-Documents are parsed against reference blocks. A block holds all passages with some of
-the anchors, and its index gives the first document of each string of words of the
-least length. The parse takes the longest factor that goes on as the reference does;
-where a factor ends, the strings across its boundary are looked up as well, so that a
-passage which starts inside one factor and ends in the next is found too.
+Passages with the same anchor are compared in one block, whose index gives the first
+document of each string of words of the least length. Every such string of a passage is
+looked up by its hash, and those that an earlier document holds are joined where they
+touch or overlap. As all strings are looked up, no copied passage depends on where
+another begins or ends.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def parse_pieces(pieces: list[bytes], first: np.ndarray, size: int) -> list[list[tuple[int, int]]]:
-    """For each piece, the factors of `size` words or more, joined where they touch, that
-    a piece of a document with a smaller number in `first` holds."""
+    """For each piece, the stretches covered by strings of `size` words that a piece
+    of a document with a smaller number in `first` holds."""
     words = [p.split(b" ") for p in pieces]
     lengths = np.array([len(w) for w in words])
     values = np.concatenate([_word_hashes(w) for w in words])
