@@ -50,25 +50,30 @@ def parse_documents(archive: DataFrame, schema: T.StructType) -> DataFrame:
         "_id", *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-_FEATURE_FIELDS = record_subset({"group": ["group_city", "group_lat", "group_lon"],
-                                 "response": None, "rsvp_id": None})
-
-
-def build_training_table(archive: DataFrame) -> DataFrame:
+def build_training_table(archive: DataFrame, extra: dict[str, tuple[str, str | None]] | None = None) -> DataFrame:
     """Labelled feature rows: one per archive row with city, both coordinates
-    and a response; label 0.0 only for exactly 'no'.
+    and a response; label 0.0 only for exactly 'no'. `extra` adds columns, each a
+    top-level field or a leaf in one ({'group_id': ('group', 'group_id')}), and keeps only
+    the rows that have them all.
 
     Only the three group leaves, the response and the id are parsed, and rows
     are kept through `emit_where`, so each document is parsed once.
     """
-    rows = parse_documents(archive, _FEATURE_FIELDS)
+    fields = {"group": ["group_city", "group_lat", "group_lon"], "response": None, "rsvp_id": None}
+    added = {}
+    for name, (top, leaf) in (extra or {}).items():
+        fields[top] = None if leaf is None else [*(fields.get(top) or []), leaf]
+        added[name] = F.col(top) if leaf is None else F.col(top).getField(leaf)
+    rows = parse_documents(archive, record_subset(fields))
     g = F.col("group")
     complete = (g.getField("group_city").isNotNull() & g.getField("group_lat").isNotNull()
                 & g.getField("group_lon").isNotNull() & F.col("response").isNotNull())
+    for value in added.values():
+        complete = complete & value.isNotNull()
     return emit_where(rows, complete, [
         "_id", "rsvp_id", g.getField("group_city").alias("group_city"),
         g.getField("group_lat").alias("group_lat"), g.getField("group_lon").alias("group_lon"),
-        label_unless_no(F.col("response")).alias("label")])
+        label_unless_no(F.col("response")).alias("label"), *(v.alias(n) for n, v in added.items())])
 
 
 def split_bucket(rsvp_id, seed: int = 42):
@@ -121,6 +126,7 @@ def profile_response_values(archive: DataFrame) -> DataFrame:
     The grouping has a handful of keys, so the partial aggregate on each
     partition leaves almost nothing to shuffle, however skewed the answers.
     """
+    allow_repeated_keys(archive.sparkSession)
     v = F.try_variant_get(F.try_parse_json(F.col("doc")), "$.response", "variant")
     text = F.from_json(F.col("doc"), "response string", P.STRICT_JSON).getField("response")
     rows = archive.select(P.json_kind(v).alias("kind"), text.alias("response"))

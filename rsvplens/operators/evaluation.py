@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from .model import ResponseModel
+from .running import totals_before
 
 METRIC_SCHEMA = "metric string, larger_is_better boolean, n_pos bigint, n_neg bigint, value double"
 
@@ -49,6 +50,21 @@ def evaluate_auc(scored: DataFrame, score_col: str = "margin", label_col: str =
     return spark.createDataFrame([("areaUnderROC", True, pos, neg, value)], METRIC_SCHEMA)
 
 
+def area_under_roc_by(scored: DataFrame, keys: list[str], score_col: str = "margin", label_col: str = "label") -> DataFrame:
+    """The exact area under ROC of every group of `keys`, as column auc, in one pass for all groups.
+
+    It is the share of a group's pairs of label 1 and label 0 rows in which the former has the
+    larger score; a tied pair counts one half. Null for a group with one label only. No group
+    is gathered in one task: rows are counted per score first, then summed by ranges of it.
+    """
+    cells = scored.groupBy(*keys, score_col).agg(F.count(F.when(F.col(label_col) == 1.0, 1)).alias("_pos"),
+                                                 F.count(F.when(F.col(label_col) == 0.0, 1)).alias("_neg"))
+    won = F.col("_pos") * (F.col("before__neg") + F.col("_neg") / 2)
+    pairs = F.sum("_pos").cast("double") * F.sum("_neg")
+    return totals_before(cells, keys, score_col, ["_neg"]).groupBy(*keys).agg(
+        F.when(pairs > 0, F.sum(won) / F.when(pairs > 0, pairs)).alias("auc"))
+
+
 def confusion_counts(scored: DataFrame, label_col: str = "label",
                      prediction_col: str = "prediction") -> DataFrame:
     """Always four rows, one per (label, prediction) in {0,1} x {0,1}.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import archive as A
+from ..operators import inferred as I
 from ..operators import messages as M
 from ..operators import positions as Pos
-from ..session import scratch_path
+from ..session import path_exists, scratch_path
 from . import common
 
 
@@ -61,6 +63,17 @@ def load_archive_typed(spark: SparkSession, folder: str) -> DataFrame:
     return A.load_archive_typed(common.archive(spark, folder))
 
 
+def load_archive_inferred(spark: SparkSession, folder: str, schema_path: str | None = None) -> DataFrame:
+    """Every document as a typed record under the schema that the documents imply, as JSON text.
+
+    The schema is kept at `schema_path` (default: a new folder in the checkpoint root)
+    and read from there if it exists already."""
+    archive, path = common.archive(spark, folder), schema_path or scratch_path(spark, "record-schema")
+    if not path_exists(spark, path):
+        I.save_schema(spark, I.infer_record_schema(archive), path)
+    return I.read_documents(archive, I.load_schema(spark, path)).select("_id", F.to_json("record").alias("record"))
+
+
 def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled feature table, written once for reuse and read back."""
     return common.materialize(A.build_training_table(common.archive(spark, folder)), name="features")

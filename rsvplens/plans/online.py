@@ -42,6 +42,7 @@ def online_backfill_from_archive(spark: SparkSession, folder: str, interval_s: i
     """Warm-up of the learner on the archive, in insert-time batches: the
     insert second is the first 8 hex digits of the store id."""
     from ..functions import payload as P
+    P.allow_repeated_keys(spark)
     archive = common.archive(spark, folder)
     probe = P.payload_probe(F.col("doc"))
     df = archive.select("_id", probe.alias("_probe"))

@@ -11,18 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import archive as A
+from ..operators import headcount as H
+from ..operators import messages as M
 from ..operators import model as Mdl
 from ..operators import online as O
 from ..operators import positions as Pos
-from ..schema import LIVE_TOPIC
+from ..schema import ARCHIVE, LIVE_TOPIC
 from ..session import scratch_path
 from ..sources.messages import TopicSource, read_messages
-from ..streaming import archiver, learner, scorer
+from ..streaming import archiver, headcount, learner, scorer
 from ..streaming.runner import run_to_end, with_trigger
 from ..sources.archive import load_archive
 from . import common, training
 
 MESSAGES_FILE = "rsvp_messages.parquet"
+ARCHIVE_FILE = "rsvp_archive.parquet"
 
 
 def topic_source(folder: str, topic: str = LIVE_TOPIC, max_per_trigger: int | None = None,
@@ -108,6 +112,18 @@ def train_on_archived_topic(spark: SparkSession, folder: str, model_path: str |
                          "coef_lon", "intercept", "auc")
 
 
+def event_headcount(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """People expected at each event, from everyone's latest answer in the archive and the live topic,
+    which are counted as one stream."""
+    out = out_dir or scratch_path(spark, "headcount")
+    fields = {"event": ["eventID", "time"], "guests": None, "m_time": None, "response": None, "rsvp_id": None}
+    documents = spark.readStream.schema(ARCHIVE).option("pathGlobFilter", ARCHIVE_FILE).parquet(folder)
+    stored = H.answers(A.parse_documents(documents, A.record_subset(fields)), live=False)
+    live = H.answers(M.parse_rsvp_records(read_messages(spark, topic_source(folder))), live=True)
+    run_to_end(headcount.start_headcount(stored.unionByName(live), out, None))
+    return headcount.current_headcounts(spark, out)
+
+
 def _newest_model(spark: SparkSession, folder: str) -> Mdl.ResponseModel:
     return Mdl.select_registry_model(common.registry(spark, folder))
 

@@ -76,3 +76,33 @@ def online_weights(batches, start=(0.0, 0.0), step=0.1, iterations=50, tol=1e-3)
                 break
         out.append((w0, w1, n, t_done))
     return out
+
+
+def typed_leaf(doc: dict, path: str, kind: str):
+    """The value at a dotted path as the declared record reads it: kind long, double or string."""
+    for key in path.split("."):
+        doc = doc.get(key) if isinstance(doc, dict) else None
+    if kind == "string":
+        return text_of(doc)
+    whole = isinstance(doc, int) and not isinstance(doc, bool)
+    return (float(doc) if is_number(doc) else None) if kind == "double" else (doc if whole else None)
+
+
+def winning_answers(documents, messages):
+    """{rsvp_id: document} of the latest answer among (_id, doc) and (partition, offset, value) rows."""
+    best = {}
+    rows = [((0, -1, -1, i), json.loads(d)) for i, d in documents]
+    rows += [((1, p, o, ""), strict_json(v.decode("utf-8", "replace"))) for p, o, v in messages if payload_reason(v) is None]
+    for place, doc in rows:
+        rsvp, time = typed_leaf(doc, "rsvp_id", "long"), typed_leaf(doc, "m_time", "long")
+        if rsvp is not None and time is not None and (rsvp not in best or best[rsvp][0] < (time, place)):
+            best[rsvp] = ((time, place), doc)
+    return {rsvp: doc for rsvp, (_, doc) in best.items()}
+
+
+def area_under_roc(scored):
+    """The share of (label 1, label 0) pairs of (score, label) rows won by label 1, ties counting one half."""
+    yes, no = ([s for s, label in scored if label == x] for x in (1.0, 0.0))
+    if not yes or not no:
+        return None
+    return sum((a > b) + (a == b) / 2 for a in yes for b in no) / len(yes) / len(no)
