@@ -17,7 +17,8 @@ group adds one row per batch, not one per message. The reduced table is
 range-partitioned by batch id into chunks of bounded size and written to the
 checkpoint folder; chunks are then learned one after another, each in a single
 task that streams its batches in order, and only the final two weights of a
-chunk travel to the next.
+chunk travel to the next. A batch with very many distinct coordinates is learned by
+itself: each step adds up its gradient on all cores.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ..session import checkpoint_root
 
@@ -43,6 +45,9 @@ STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 1e-3
 
+# A batch of more distinct points than this is learned by all cores.
+LARGE_BATCH = 100_000
+
 # Weights tables up to this many rows (about 40 bytes each) are broadcast.
 BROADCAST_WEIGHTS_LIMIT = 2_000_000
 
@@ -70,20 +75,13 @@ def _sigmoid(z: float) -> float:
         return 0.0
 
 
-def learn_batch(w0: float, w1: float, lat, lon, n, n_pos, step: float = STEP,
-                iterations: int = ITERATIONS, tol: float = TOLERANCE) -> tuple[float, float, int]:
-    """Gradient steps on one batch given as distinct points with counts."""
-    total = float(sum(n))
+def _descend(gradient, w0: float, w1: float, step: float, iterations: int, tol: float) -> tuple[float, float, int]:
+    """Gradient steps on one batch; `gradient(w0, w1)` is the mean gradient of its rows."""
     t_done = 0
     for t in range(1, iterations + 1):
-        g0 = g1 = 0.0
-        for a, b, c, d in zip(lat, lon, n, n_pos):
-            r = c * _sigmoid(w0 * a + w1 * b) - d
-            g0 += r * a
-            g1 += r * b
+        g0, g1 = gradient(w0, w1)
         rate = step / math.sqrt(t)
-        n0 = w0 - rate * (g0 / total)
-        n1 = w1 - rate * (g1 / total)
+        n0, n1 = w0 - rate * g0, w1 - rate * g1
         t_done = t
         converged = t > 1 and math.hypot(n0 - w0, n1 - w1) < tol * max(math.hypot(n0, n1), 1.0)
         w0, w1 = n0, n1
@@ -92,6 +90,41 @@ def learn_batch(w0: float, w1: float, lat, lon, n, n_pos, step: float = STEP,
     return w0, w1, t_done
 
 
+def learn_batch(w0: float, w1: float, lat, lon, n, n_pos, step: float = STEP,
+                iterations: int = ITERATIONS, tol: float = TOLERANCE) -> tuple[float, float, int]:
+    """Gradient steps on one batch given as distinct points with counts."""
+    total = float(sum(n))
+
+    def gradient(w0: float, w1: float) -> tuple[float, float]:
+        g0 = g1 = 0.0
+        for a, b, c, d in zip(lat, lon, n, n_pos):
+            r = c * _sigmoid(w0 * a + w1 * b) - d
+            g0 += r * a
+            g1 += r * b
+        return g0 / total, g1 / total
+
+    return _descend(gradient, w0, w1, step, iterations, tol)
+
+
+def learn_large_batch(points: DataFrame, w0: float, w1: float, step: float = STEP, iterations: int = ITERATIONS,
+                      tol: float = TOLERANCE) -> tuple[float, float, int]:
+    """As `learn_batch` for reduced rows of one batch that are many: every step adds up the
+    gradient over all partitions, and only its two sums come back."""
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = float(points.agg(F.sum("n")).first()[0])
+
+        def gradient(w0: float, w1: float) -> tuple[float, float]:
+            margin = F.lit(w0) * F.col("group_lat") + F.lit(w1) * F.col("group_lon")
+            off = F.col("n") / (1 + F.exp(-margin)) - F.col("n_pos")
+            sums = points.agg(F.sum(off * F.col("group_lat")), F.sum(off * F.col("group_lon"))).first()
+            return sums[0] / total, sums[1] / total
+
+        return _descend(gradient, w0, w1, step, iterations, tol)
+    finally:
+        points.unpersist()
+
+
 def _chunk_learner(start: tuple[float, float], step: float, iterations: int, tol: float):
     """mapInPandas body: learns the sorted batches of one chunk in order."""
 
@@ -143,52 +176,72 @@ def _learn_frame(pdf: pd.DataFrame, w0: float, w1: float, step, iterations, tol)
 def learn_online(reduced: DataFrame, start: tuple[float, float] = (0.0, 0.0), step: float = STEP,
                  iterations: int = ITERATIONS, tol: float = TOLERANCE,
                  rows_per_chunk: int = 2_000_000, work_dir: str | None = None,
-                 out_path: str | None = None) -> DataFrame:
+                 out_path: str | None = None, large_batch: int = LARGE_BATCH) -> DataFrame:
     """Weights after every non-empty batch of `reduced` (see `reduce_batches`):
     batch_id, w_lat, w_lon, n_rows, iterations and the weights before the batch.
 
     The result is a table written to `out_path` (default: under `work_dir`, a
     new folder in the checkpoint root unless given), so its lineage is cut and
     later joins read it back. Rewriting the same input gives the same table.
+
+    Batches are learned in order. Those of more than `large_batch` reduced rows are
+    learned by all cores, one after another; the batches between them run in chunks, each
+    in one task.
     """
     spark: SparkSession = reduced.sparkSession
-    work = work_dir or f"{checkpoint_root(spark)}/online-{uuid.uuid4().hex[:12]}"
-    n_reduced = reduced.count()
+    work = f"{work_dir or checkpoint_root(spark)}/online-{uuid.uuid4().hex[:12]}"
     out_path = out_path or f"{work}/weights"
-    if n_reduced == 0:
+    sizes = reduced.groupBy("batch_id").count()
+    found = sizes.agg(F.sum("count").alias("n"), F.collect_list(F.when(F.col("count") > large_batch, F.col("batch_id"))).alias("large")).first()
+    settings = (step, iterations, tol)
+    if not found["n"]:
         spark.createDataFrame([], WEIGHTS_SCHEMA).write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    chunks = max(1, math.ceil(n_reduced / rows_per_chunk))
-    staged = f"{work}/reduced"
-    if chunks == 1:
+    elif not found["large"] and found["n"] <= rows_per_chunk:
         # One chunk: learn straight from the reduced rows, no staging copy.
-        part = reduced.coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon")
-        part.mapInPandas(_chunk_learner(start, step, iterations, tol), WEIGHTS_SCHEMA) \
-            .write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
+        _learned_in_one_task(reduced, start, *settings).write.mode("overwrite").parquet(out_path)
     else:
-        # Range partitioning keeps every batch whole and the chunks in batch
-        # order; empty ranges simply produce no folder.
-        (reduced.repartitionByRange(chunks, "batch_id")
-         .withColumn("chunk", F.spark_partition_id())
-         .write.mode("overwrite").partitionBy("chunk").parquet(staged))
-        present = sorted(int(r["chunk"]) for r in
-                         spark.read.parquet(staged).select("chunk").distinct().collect())
-    w = start
-    learned_dir = f"{work}/learned-{uuid.uuid4().hex[:12]}"
-    for k in present:
-        part = (spark.read.parquet(f"{staged}/chunk={k}")
-                .coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon"))
-        learned = part.mapInPandas(_chunk_learner(w, step, iterations, tol), WEIGHTS_SCHEMA)
-        learned.write.mode("overwrite").parquet(f"{learned_dir}/chunk={k}")
-        last = (spark.read.parquet(f"{learned_dir}/chunk={k}")
-                .orderBy(F.col("batch_id").desc()).select("w_lat", "w_lon").first())
-        w = (float(last["w_lat"]), float(last["w_lon"]))
-    # The table has the same layout for any number of chunks, and replaces what was there.
-    spark.read.parquet(learned_dir).drop("chunk").write.mode("overwrite").parquet(out_path)
+        reduced.write.parquet(f"{work}/reduced")
+        reduced, w, after, parts = spark.read.parquet(f"{work}/reduced"), start, None, []
+        for large in [*sorted(found["large"]), None]:
+            between = reduced if after is None else reduced.where(F.col("batch_id") > after)
+            parts += _learn_in_chunks(between if large is None else between.where(F.col("batch_id") < large), w, settings,
+                                      rows_per_chunk, f"{work}/part-{len(parts)}")
+            w = latest_weights(spark.read.parquet(parts[-1]), w) if parts else w
+            if large is not None:
+                points = reduced.where(F.col("batch_id") == large)
+                *reached, steps = learn_large_batch(points, *w, *settings)
+                parts.append(f"{work}/part-{len(parts)}")
+                points.groupBy("batch_id").agg(
+                    F.lit(reached[0]).alias("w_lat"), F.lit(reached[1]).alias("w_lon"), F.sum("n").alias("n_rows"),
+                    F.lit(steps).alias("iterations"), F.lit(w[0]).alias("prev_w_lat"), F.lit(w[1]).alias("prev_w_lon")).write.parquet(parts[-1])
+                w, after = tuple(reached), large
+        spark.read.schema(WEIGHTS_SCHEMA).parquet(*parts).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
+def _learned_in_one_task(reduced: DataFrame, start: tuple[float, float], step: float, iterations: int, tol: float) -> DataFrame:
+    ordered = reduced.coalesce(1).sortWithinPartitions("batch_id", "group_lat", "group_lon")
+    return ordered.mapInPandas(_chunk_learner(start, step, iterations, tol), WEIGHTS_SCHEMA)
+
+
+def _learn_in_chunks(reduced: DataFrame, w: tuple[float, float], settings: tuple, rows_per_chunk: int, path: str) -> list[str]:
+    """Learn written rows chunk after chunk; the paths of their weights, in order."""
+    spark = reduced.sparkSession
+    n = reduced.count()
+    if not n:
+        return []
+    # Range partitioning keeps every batch whole and the chunks in batch
+    # order; empty ranges simply produce no folder.
+    (reduced.repartitionByRange(math.ceil(n / rows_per_chunk), "batch_id").withColumn("chunk", F.spark_partition_id())
+     .write.partitionBy("chunk").parquet(f"{path}/reduced"))
+    paths = []
+    for k in sorted(r["chunk"] for r in spark.read.parquet(f"{path}/reduced").select("chunk").distinct().collect()):
+        paths.append(f"{path}/learned-{k}")
+        _learned_in_one_task(spark.read.parquet(f"{path}/reduced/chunk={k}"), w, *settings).write.parquet(paths[-1])
+        w = latest_weights(spark.read.parquet(paths[-1]), w)
+    return paths
+
+
 def latest_weights(weights: DataFrame | None, default: tuple[float, float] = (0.0, 0.0)) -> tuple[float, float]:
     """Weights of the largest batch id in a weights table (only that row is read)."""
     if weights is None:

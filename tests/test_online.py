@@ -27,12 +27,12 @@ def _brute(points_rows, start=(0.0, 0.0), step=0.1):
     return dict(zip(ids, brute.online_weights([batches[b] for b in ids], start, step)))
 
 
-@pytest.mark.parametrize("chunk_rows", [2_000_000, 37])
-def test_weights_match_row_by_row_recurrence(spark, workdir, chunk_rows):
+@pytest.mark.parametrize("chunk_rows, large_batch", [(2_000_000, 100_000), (120, 100_000), (150, 2)])
+def test_weights_match_row_by_row_recurrence(spark, workdir, chunk_rows, large_batch):
     points = _points(spark, "sf0.001")
     rows = points.collect()
     want = _brute(rows)
-    got = O.learn_online(O.reduce_batches(points), rows_per_chunk=chunk_rows, work_dir=workdir).collect()
+    got = O.learn_online(O.reduce_batches(points), rows_per_chunk=chunk_rows, work_dir=workdir, large_batch=large_batch).collect()
     assert len(got) == len(want)
     prev = (0.0, 0.0)
     for r in sorted(got, key=lambda r: r["batch_id"]):

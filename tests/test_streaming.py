@@ -130,3 +130,31 @@ def test_learner_with_batches_split_across_micro_batches(spark, live, workdir):
     assert {(r["partition"], r["offset"]): r["prediction"] for r in predicted.collect()} == want
     lines = spark.read.text(f"{state}/pairs")
     assert lines.count() == points.count()
+
+
+def test_learner_goes_on_with_a_new_checkpoint(spark, live, workdir):
+    # The second run reads everything again from the start, the third only what is new.
+    state = f"{workdir}/state"
+    on_live = live.filter(F.col("topic") == "rsvp.live")
+    cuts = on_live.approxQuantile("offset", [0.4, 0.7], 0.0)
+    o = F.col("offset")
+    for run, part in enumerate((o < cuts[0], o < cuts[1], o >= cuts[1])):
+        on_live.filter(part).write.parquet(f"{workdir}/inbox{run}")
+        stream = read_messages(spark, TopicSource("files", f"{workdir}/inbox{run}"))
+        run_to_end(learner.start_learner(stream, state, f"{workdir}/checkpoint{run}", None))
+    points = M.online_labeled_points(live).withColumn("batch_id", O.time_batch_id())
+    batch = {r["batch_id"]: r for r in O.learn_online(O.reduce_batches(points), work_dir=f"{workdir}/b").collect()}
+    streamed = {r["batch_id"]: r for r in learner.current_weights(spark, state).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k]["w_lat"] - r["w_lat"]) < 1e-9 and streamed[k]["n_rows"] == r["n_rows"] for k, r in batch.items())
+    assert learner.current_predictions(spark, state).count() == points.count() == spark.read.text(f"{state}/pairs").count()
+
+
+def test_going_back_reads_only_what_reached_the_batch(spark, workdir):
+    reached = [None, 3, 3, 8, 9, 9, 12, 20, 20, 21]
+    for epoch, last in enumerate(reached):
+        (spark.createDataFrame([(0.0, 0.0, last)], learner.POINTER_SCHEMA).coalesce(1)
+         .write.parquet(f"{workdir}/latest/epoch={epoch}"))
+    for batch in range(22):
+        want = next(e for e, last in enumerate(reached) if last is not None and last >= batch)
+        assert learner._first_reaching(spark, workdir, len(reached) - 1, batch) == want
