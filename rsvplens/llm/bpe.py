@@ -14,6 +14,7 @@ import json
 import re
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -61,6 +62,16 @@ class ByteBpe:
             ids += [self.special[part]] if part in self.special else self._encode_part(part)
         return ids
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Token ids of `text`, in which the strings of special tokens are plain text."""
+        return self._encode_part(text)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each token id stands for."""
+        plain = [self.plain.decode_single_token_bytes(i) if i not in self.special_text else self.special_text[i]
+                 for i in range(self.plain.n_vocab + len(self.special_text))]
+        return plain
+
     def _encode_part(self, text: str) -> list[int]:
         if len(text) <= self.leaf_chars:
             return self.plain.encode_ordinary(text)
@@ -111,7 +122,8 @@ class Tokenizer:
         @F.pandas_udf("array<int>")
         def encode(texts: pd.Series) -> pd.Series:
             bpe = _loaded(definition.value)
-            return pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+            # Arrays, as lists of whole numbers take ten times the memory.
+            return pd.Series([np.array(bpe.encode(t or ""), "i4") for t in texts], dtype=object)
 
         return encode(text)
 
@@ -122,7 +134,7 @@ class Tokenizer:
         @F.pandas_udf("string")
         def decode(rows: pd.Series) -> pd.Series:
             bpe = _loaded(definition.value)
-            return pd.Series([None if r is None else bpe.decode(list(r)) for r in rows], dtype=object)
+            return pd.Series([None if r is None else bpe.decode(r.tolist()) for r in rows], dtype=object)
 
         return decode(ids)
 

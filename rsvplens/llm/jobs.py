@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvplens.llm import (bpe, decontamination, language_id, line_dedup, page_archive, passage_dedup, quality_classifier,
-                          quality_rules, simhash, suffix_dedup)
+                          quality_rules, simhash, suffix_dedup, token_alignment, vector_codes)
 from rsvplens.session import scratch_path
 from rsvplens.sources.tables import read_table
 
@@ -88,3 +88,16 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontamination.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how the tokens of two vocabularies match up and how usual its links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), _vocabulary(), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a short code, with the error that this makes."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings")).drop("label")
