@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import payload as P
+from ..functions.json_numbers import with_plain_numbers
 from ..functions.payload import allow_repeated_keys
 from ..schema import RECORD, RECORD_FIELDS
 from .messages import emit_where, label_if_yes, label_unless_no
@@ -195,7 +196,7 @@ def canonical_json(doc):
     """A text equal for documents that hold equal JSON values: object keys are
     sorted, layout and escapes are normalised, numbers keep their value. A
     document that does not parse is compared by its exact text."""
-    text = F.to_json(F.try_parse_json(doc))
+    text = F.to_json(F.try_parse_json(with_plain_numbers(doc)))
     # 100 and 1e2 are one number: drop empty decimals, passing over strings.
     return F.coalesce(F.regexp_replace(text, NUMBER_TAIL, "$1$2"), F.concat(F.lit("\u0000raw:"), doc))
 
