@@ -22,7 +22,7 @@ from ..session import scratch_path
 from ..sources.messages import TopicSource, read_messages
 from ..streaming import archiver, headcount, learner, scorer
 from ..streaming.runner import run_to_end, with_trigger
-from ..sources.archive import load_archive
+from ..sources.archive import DocumentStore, load_archive
 from . import common, training
 
 MESSAGES_FILE = "rsvp_messages.parquet"
@@ -48,11 +48,11 @@ def read_live_topic(spark: SparkSession, folder: str, topic: str = LIVE_TOPIC) -
 
 
 def _run_archiver(spark: SparkSession, folder: str, commit_group: str | None = None,
-                  resume_group: str | None = None) -> str:
+                  resume_group: str | None = None, store: DocumentStore | None = None) -> str:
     work = scratch_path(spark, "archiver")
     starting = Pos.starting_offsets(common.commits(spark, folder), resume_group) if resume_group else "earliest"
     stream = read_messages(spark, topic_source(folder, starting=starting))
-    run_to_end(archiver.start_archiver(stream, work, f"{work}/checkpoint", None, commit_group))
+    run_to_end(archiver.start_archiver(stream, work, f"{work}/checkpoint", None, commit_group, store=store))
     return work
 
 
@@ -103,10 +103,11 @@ def commit_archiver_progress(spark: SparkSession, folder: str, group: str = "rsv
                        F.coalesce("n_quarantine", F.lit(0)).cast("bigint").alias("n_quarantined"))
 
 
-def train_on_archived_topic(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Archive the live topic, then train, evaluate and save the response model on
-    exactly that archive."""
-    archive = load_archive(spark, f"{_run_archiver(spark, folder)}/archive")
+def train_on_archived_topic(spark: SparkSession, folder: str, model_path: str | None = None,
+                            store: DocumentStore | None = None) -> DataFrame:
+    """Archive the live topic, in a document `store` too if one is given, then train,
+    evaluate and save the response model on exactly that archive."""
+    archive = load_archive(spark, f"{_run_archiver(spark, folder, store=store)}/archive")
     fitted = training.train_and_evaluate(archive, model_path or scratch_path(spark, "model"))
     return fitted.select(F.lit(archive.count()).cast("bigint").alias("archived"), "train_rows", "test_rows", "coef_lat",
                          "coef_lon", "intercept", "auc")
@@ -128,7 +129,7 @@ def _newest_model(spark: SparkSession, folder: str) -> Mdl.ResponseModel:
     return Mdl.select_registry_model(common.registry(spark, folder))
 
 
-def _read_scored(spark: SparkSession, path: str) -> DataFrame:
+def read_scored(spark: SparkSession, path: str) -> DataFrame:
     schema = ("partition int, offset bigint, group_city string, group_lat double, group_lon double, "
               "response string, probability double, prediction double")
     return spark.read.schema(schema).json(path).select(*scorer.SCORED_COLUMNS)
@@ -139,7 +140,7 @@ def _run_scorer(spark: SparkSession, folder: str, require_complete: bool) -> Dat
     stream = read_messages(spark, topic_source(folder))
     run_to_end(scorer.start_scorer(stream, _newest_model(spark, folder), f"{work}/scored",
                                    f"{work}/checkpoint", None, require_complete))
-    return _read_scored(spark, f"{work}/scored")
+    return read_scored(spark, f"{work}/scored")
 
 
 def score_rsvp_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +160,7 @@ def resume_scoring_from_commits(spark: SparkSession, folder: str, group: str = "
     stream = read_messages(spark, topic_source(folder, starting=starting))
     run_to_end(scorer.start_committing_scorer(stream, _newest_model(spark, folder), work,
                                               f"{work}/checkpoint", group, None))
-    return _read_scored(spark, f"{work}/scored")
+    return read_scored(spark, f"{work}/scored")
 
 
 def _run_learner(spark: SparkSession, folder: str) -> str:

@@ -8,6 +8,8 @@ so that every job parses exactly the fields it needs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def load_archive(spark: SparkSession, location: str, fmt: str = "parquet",
     fmt 'parquet': a table with those two columns; 'json': JSON-lines files,
     one document per line, whose `_id` field (string or {"$oid": ...}) is the
     store id; 'mongodb': a collection through the connector (options carry
-    the connection settings), each document re-serialised as JSON.
+    the connection settings), each document re-serialised as JSON. A document whose
+    only field is `doc`, as `DocumentStore` writes them, is taken from there.
     """
     opts = options or {}
     if fmt == "parquet":
@@ -33,11 +36,29 @@ def load_archive(spark: SparkSession, location: str, fmt: str = "parquet",
         return lines.select(store_id.alias("_id"), F.col("value").alias("doc"))
     if fmt == "mongodb":
         docs = spark.read.format("mongodb").options(**opts).load()
-        body = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != "_id"]))
+        fields = [c for c in docs.columns if c != "_id"]
+        body = F.to_json("doc" if fields == ["doc"] else F.struct(*fields))
         return docs.select(F.col("_id").cast("string").alias("_id"), body.alias("doc"))
     raise ValueError(f"unknown archive format: {fmt}")
 
 
+@dataclass
+class DocumentStore:
+    """A collection that takes archived documents through its Spark connector.
+
+    `format` is the connector's name and `options` say where the collection is. Each
+    document is stored as {_id, doc}, its JSON text turned into a nested document, and takes
+    the place of one with the same _id, so that writing a batch again adds nothing.
+    """
+
+    format: str = "mongodb"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def write(self, documents: DataFrame) -> None:
+        replace = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true", "convertJson": "any"}
+        documents.select("_id", "doc").write.format(self.format).options(**{**replace, **self.options}).mode("append").save()
+
+
 def load_archive_records(spark: SparkSession, location: str, fmt: str = "parquet",
                          schema=RECORD, options: dict | None = None) -> DataFrame:
     """The archive as typed records under `schema` (default: the declared

@@ -9,7 +9,7 @@ timestampType.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ class TopicSource:
 
     format 'kafka': `location` is the bootstrap servers; 'files': a folder of
     envelope Parquet files (`pattern` narrows the file names).
+
+    `starting` is 'earliest', 'latest' or the next offset by partition. Kafka keeps where
+    'latest' was in the stream's checkpoint; a folder keeps it in the new folder
+    `positions`, where a restart finds it again.
     """
 
     format: str
@@ -32,6 +36,7 @@ class TopicSource:
     starting: str | dict = "earliest"
     max_per_trigger: int | None = None
     pattern: str | None = None
+    positions: str | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -42,6 +47,18 @@ def _kafka_offsets(topic: str, starting) -> str:
     return starting
 
 
+def _end_positions(spark: SparkSession, source: TopicSource) -> dict[int, int]:
+    """The next offset of every partition at the first start, which is when it is written down.
+    Partitions that appear later are not among them, and so are read from their beginning."""
+    if not source.positions:
+        raise ValueError("a folder source that starts at 'latest' needs a folder for its positions")
+    if not path_exists(spark, f"{source.positions}/_SUCCESS"):
+        held = read_messages(spark, replace(source, starting="earliest"), streaming=False)
+        ends = held.groupBy("partition").agg((F.max("offset") + 1).alias("position"))
+        ends.coalesce(1).write.mode("overwrite").parquet(source.positions)
+    return {r["partition"]: r["position"] for r in spark.read.parquet(source.positions).collect()}
+
+
 def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = True) -> DataFrame:
     """Envelope rows of one topic, unchanged: nothing decoded, filtered or
     deduplicated. Other topics sharing the files never appear."""
@@ -63,14 +80,15 @@ def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = Tr
             reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        if source.starting == "latest":
-            raise ValueError("a folder source replays its files; start it from 'earliest' or offsets")
         df = reader.parquet(source.location)
     df = df.filter(F.col("topic") == source.topic)
-    if isinstance(source.starting, dict) and source.starting and source.format != "kafka":
+    starting = source.starting
+    if starting == "latest" and source.format != "kafka":
+        starting = _end_positions(spark, source)
+    if isinstance(starting, dict) and starting and source.format != "kafka":
         # Plain comparisons reach the Parquet scan, which then skips what lies before them.
-        unread = ~F.col("partition").isin([int(p) for p in source.starting])
-        for p, o in source.starting.items():
+        unread = ~F.col("partition").isin([int(p) for p in starting])
+        for p, o in starting.items():
             unread = unread | ((F.col("partition") == int(p)) & (F.col("offset") >= int(o)))
         df = df.filter(unread)
     return df

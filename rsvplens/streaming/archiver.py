@@ -20,14 +20,17 @@ from pyspark.storagelevel import StorageLevel
 from ..functions.payload import JSON_SPACE
 from ..operators import messages as M
 from ..operators import positions as Pos
+from ..sources.archive import DocumentStore
 from .runner import run_id, with_trigger, write_batch_folder
 
 ARCHIVE_INTERVAL = "5 seconds"
 
 
 def archive_batch(batch: DataFrame, batch_id: int, out_dir: str, commit_group: str | None = None,
-                  run: str | None = None, commits_dir: str | None = None, committed_after: datetime | None = None) -> None:
-    """Archive, quarantine and audit one micro-batch of envelope rows.
+                  run: str | None = None, commits_dir: str | None = None, committed_after: datetime | None = None,
+                  store: DocumentStore | None = None) -> None:
+    """Archive, quarantine and audit one micro-batch of envelope rows. With a `store`, the
+    documents go there as well.
 
     An archived document's `_id` is 24 hex digits: the message's second, its
     partition and its offset, so a batch written again gives the same ids.
@@ -40,6 +43,8 @@ def archive_batch(batch: DataFrame, batch_id: int, out_dir: str, commit_group: s
         good = classified.filter(F.col("reason").isNull()).select(
             store_id.alias("_id"), "partition", "offset", F.trim(F.col("payload"), F.lit(JSON_SPACE)).alias("doc"))
         write_batch_folder(good, f"{out_dir}/archive", batch_id, run=run)
+        if store:
+            store.write(good)
         bad = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "payload", "reason")
         write_batch_folder(bad, f"{out_dir}/quarantine", batch_id, run=run)
         ranges = Pos.offset_ranges(classified, batch_id)
@@ -66,11 +71,11 @@ def commit_positions(batch: DataFrame, commits_dir: str, group: str, batch_id: i
 
 def start_archiver(stream: DataFrame, out_dir: str, checkpoint: str, interval: str | None = ARCHIVE_INTERVAL,
                    commit_group: str | None = None, commits_dir: str | None = None,
-                   committed_after: datetime | None = None) -> StreamingQuery:
+                   committed_after: datetime | None = None, store: DocumentStore | None = None) -> StreamingQuery:
     """Starts the archiver on a stream of envelope rows of the live topic. With a
     `commit_group`, positions go to `commits_dir` (default: beside the archive)."""
     writer = (stream.writeStream
               .foreachBatch(lambda df, n: archive_batch(df, n, out_dir, commit_group, run_id(df.sparkSession, checkpoint),
-                                                        commits_dir, committed_after))
+                                                        commits_dir, committed_after, store))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, interval).start()
