@@ -62,9 +62,11 @@ class ByteBpe:
             ids += [self.special[part]] if part in self.special else self._encode_part(part)
         return ids
 
-    def encode_plain(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> np.ndarray:
         """Token ids of `text`, in which the strings of special tokens are plain text."""
-        return self._encode_part(text)
+        if len(text) <= self.leaf_chars:
+            return self.plain.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._encode_part(text), "u4")
 
     def token_bytes(self) -> list[bytes]:
         """What each token id stands for."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,25 @@ from pyspark.sql import functions as F
 from rsvplens.session import scratch_path
 
 
+# Where the tables of this process lie, so that nothing else can be deleted.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder in the shared checkpoint location and read it
     back, so that later steps and retries start from the files."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that `written` returned, once no later step reads them."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop(table))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_blocks(texts: Sequence[str], max_chars: int = 1 << 20) -> Iterator[slice]:

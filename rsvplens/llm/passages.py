@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvplens.llm.common import text_blocks, written
+from rsvplens.llm.common import discard, text_blocks, written
 
 BASE = 0x9E3779B97F4A7C15 | 1
 HALF = np.uint64(32)
+# Half a SHA-256 is enough to tell all pieces of a corpus apart, and takes half the room.
+DIGEST_BYTES = 16
 # Pieces of about this size are compared at a time.
 SHARD_BYTES = 16 << 20
 
@@ -96,7 +98,7 @@ def _divided(cuts: DataFrame, parts: Callable[[bytes], object], cut: Callable[[o
                         shared = b"%d %d " % (near, far) + cut(held, x.at - near - x.low, x.at - far + window - x.low)
                         key = int.from_bytes(hashlib.sha256(shared).digest()[:8], "big", signed=True)
                         piece = cut(held, low - x.low, high + window - x.low)
-                        out.append((x.doc_id, key, low, high, x.at, near, far, piece, hashlib.sha256(piece).digest()))
+                        out.append((x.doc_id, key, low, high, x.at, near, far, piece, hashlib.sha256(piece).digest()[:DIGEST_BYTES]))
             yield pd.DataFrame(out, columns=columns)
 
     columns = ["doc_id", "key", "low", "high", "at", "near", "far", "piece", "digest"]
@@ -143,6 +145,7 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
     several = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     by_document = written(places.join(several, "key").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "low", "high", "at")).alias("places")), "repeated-places")
+    discard(places)
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -154,8 +157,11 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
 
     cuts = texts.join(by_document, "doc_id").select("doc_id", "places", pieces("text", "places").alias("pieces"))
     cuts = cuts.select("doc_id", F.explode(F.arrays_zip("places", "pieces")).alias("x")).select(
-        "doc_id", "x.places.*", F.lit(0).alias("near"), F.lit(window - gram).alias("far"), F.col("x.pieces").alias("piece"), F.unhex(F.sha2("x.pieces", 256)).alias("digest"))
-    cuts = _divided(written(cuts, "repeated-pieces"), parts, cut, window, SHARD_BYTES)
+        "doc_id", "x.places.*", F.lit(0).alias("near"), F.lit(window - gram).alias("far"), F.col("x.pieces").alias("piece"),
+        F.substring(F.unhex(F.sha2("x.pieces", 256)), 1, DIGEST_BYTES).alias("digest"))
+    cuts = written(cuts, "repeated-pieces")
+    discard(by_document)
+    cuts = _divided(cuts, parts, cut, window, SHARD_BYTES)
 
     def solved(rows: pd.DataFrame) -> pd.DataFrame:
         marked = [[{"start": a, "end": b} for a, b in spans] for spans in solve(rows)]

@@ -32,27 +32,15 @@ PAIR = 1 << 20
 WIDE_GROUP = 1 << 12
 
 
-def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def shared_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For every offset in both increasing lists, how many offsets of `a` and of `b` lie up to it.
     Both lists must end at the same offset."""
     i = j = 0
-    of_a: list[int] = []
-    of_b: list[int] = []
-    while i < len(a):
-        run, step = 0, 1
-        while (piece := a[i + run:i + run + step]) and piece == b[j + run:j + run + step]:
-            run += len(piece)
-            step *= 2
-        while step > 1:
-            step //= 2
-            if (piece := a[i + run:i + run + step]) and piece == b[j + run:j + run + step]:
-                run += len(piece)
-        if run:
-            of_a += range(i + 1, i + run + 1)
-            of_b += range(j + 1, j + run + 1)
-            i, j = i + run, j + run
-            if i == len(a):
-                break
+    n = len(a)
+    starts_a: list[int] = []
+    starts_b: list[int] = []
+    lengths: list[int] = []
+    while i < n:
         x, y = a[i], b[j]
         while x != y:
             if x < y:
@@ -61,10 +49,23 @@ def shared_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
             else:
                 j += 1
                 y = b[j]
-        i, j = i + 1, j + 1
-        of_a.append(i)
-        of_b.append(j)
-    return of_a, of_b
+        # They meet: from here on both go up one by one for as long as the slices are equal.
+        from_a, from_b, step = i, j, 8
+        while (piece := a[i:i + step]) and piece == b[j:j + step]:
+            i += len(piece)
+            j += len(piece)
+            step *= 2
+        while step > 1:
+            step >>= 1
+            if (piece := a[i:i + step]) and piece == b[j:j + step]:
+                i += len(piece)
+                j += len(piece)
+        starts_a.append(from_a)
+        starts_b.append(from_b)
+        lengths.append(i - from_a)
+    size = np.array(lengths)
+    within = np.arange(1, size.sum() + 1) - np.repeat(size.cumsum() - size, size)
+    return within + np.repeat(starts_a, size), within + np.repeat(starts_b, size)
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +113,11 @@ class TokenAligner:
         data = f" {text}".encode("utf-8", "surrogatepass")
         if not text or b"".join(map(self.b_bytes.__getitem__, pieces)) != data:
             return nothing
-        a, b = np.array(self.bpe.encode_plain(f" {text}"), "i8"), np.array(pieces, "i8")
+        a, b = self.bpe.encode_plain(f" {text}").astype("i8"), np.array(pieces, "i8")
         ends_a, ends_b = self.a_size[a].cumsum(), self.b_size[b].cumsum()
         if ends_a[-1] != len(data):
             return nothing
-        of_a, of_b = map(np.array, shared_ends(ends_a.tolist(), ends_b.tolist()))
+        of_a, of_b = shared_ends(ends_a.tolist(), ends_b.tolist())
         pairs, links = linked_pairs(a, b, of_a, of_b)
         return len(a), len(b), len(of_a), int(links.sum()), self._groups(a, b, of_a, of_b), pairs, links
 

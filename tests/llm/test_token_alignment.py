@@ -24,7 +24,7 @@ def test_shared_ends():
         if rng.random() < 0.3:
             b = list(a)
         both = sorted(set(a) & set(b))
-        assert T.shared_ends(a, b) == ([a.index(x) + 1 for x in both], [b.index(x) + 1 for x in both])
+        assert [x.tolist() for x in T.shared_ends(a, b)] == [[a.index(x) + 1 for x in both], [b.index(x) + 1 for x in both]]
 
 
 def plain_alignment(text, a, b):
