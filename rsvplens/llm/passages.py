@@ -159,9 +159,9 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
     cuts = cuts.select("doc_id", F.explode(F.arrays_zip("places", "pieces")).alias("x")).select(
         "doc_id", "x.places.*", F.lit(0).alias("near"), F.lit(window - gram).alias("far"), F.col("x.pieces").alias("piece"),
         F.substring(F.unhex(F.sha2("x.pieces", 256)), 1, DIGEST_BYTES).alias("digest"))
-    cuts = written(cuts, "repeated-pieces")
+    held = written(cuts, "repeated-pieces")
     discard(by_document)
-    cuts = _divided(cuts, parts, cut, window, SHARD_BYTES)
+    cuts = _divided(held, parts, cut, window, SHARD_BYTES)
 
     def solved(rows: pd.DataFrame) -> pd.DataFrame:
         marked = [[{"start": a, "end": b} for a, b in spans] for spans in solve(rows)]
@@ -172,7 +172,10 @@ def repeated_windows(documents: DataFrame, units: Callable[[str], tuple[np.ndarr
     everything = F.array(F.struct(F.lit(0).alias("start"), (F.col("high") - F.col("low") + window).alias("end")))
     spans = cuts.select("doc_id", "low", "high", "digest").join(results, "digest").select(
         "doc_id", "low", F.explode(F.when(whole, everything).otherwise(F.col("marked"))).alias("s"))
-    return spans.select("doc_id", (F.col("low") + F.col("s.start")).alias("start"), (F.col("low") + F.col("s.end")).alias("end"))
+    spans = written(spans.select("doc_id", (F.col("low") + F.col("s.start")).alias("start"), (F.col("low") + F.col("s.end")).alias("end")),
+                    "repeated-stretches")
+    discard(held)
+    return spans
 
 
 def by_shard(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_bytes: int) -> DataFrame:
