@@ -13,6 +13,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -111,7 +112,7 @@ class TokenAligner:
         """n_a, n_b, n_groups, n_links, groups as text, and the linked id pairs with their numbers of links."""
         nothing = 0, 0, 0, 0, "", np.zeros(0, "i8"), np.zeros(0, "i8")
         data = f" {text}".encode("utf-8", "surrogatepass")
-        if not text or b"".join(map(self.b_bytes.__getitem__, pieces)) != data:
+        if not text or not pieces or b"".join(itemgetter(*pieces, 0)(self.b_bytes)[:-1]) != data:
             return nothing
         a, b = self.bpe.encode_plain(f" {text}").astype("i8"), np.array(pieces, "i8")
         ends_a, ends_b = self.a_size[a].cumsum(), self.b_size[b].cumsum()
@@ -131,7 +132,7 @@ class TokenAligner:
         mark[at_a[of_a - 1]], mark[at_b[of_b - 1]] = 1, 2
         ids = np.empty(len(mark), "i8")
         ids[at_a], ids[at_b] = a, b
-        return "".join(map(self.marked.__getitem__, (ids + mark * self.n_ids).tolist()))[:-1]
+        return "".join(itemgetter(*(ids + mark * self.n_ids).tolist())(self.marked))[:-1]
 
 
 @lru_cache(maxsize=1)
