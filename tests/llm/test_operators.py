@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -211,6 +212,22 @@ def test_similar_lines_share_rare_shingles(spark):
     assert close <= found and len(found) < 1.3 * len(close)
 
 
+def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
+    rng = random.Random(21)
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(2, 13)}
+    rows, want = [], set()
+    for n, words in items.items():
+        allowed = n - math.ceil(0.8 * n)
+        for changed in [c for k in range(allowed + 2) for c in combinations(range(n), k)]:
+            text = ["other" if i in changed else w for i, w in enumerate(words)]
+            rows.append((len(rows), " ".join([sentence(rng, rng.randrange(4), 9000), *text, sentence(rng, rng.randrange(4), 9000)])))
+            if len(changed) <= allowed and n > 2:
+                want.add((len(rows) - 1, n))
+    benchmark = frame(spark, [(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(frame(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 def test_benchmark_passages_are_found_with_substitutions(spark):
     rng = random.Random(8)
     items = [(i, sentence(rng, 30, 9000)) for i in range(12)] + [(50, None), (51, ""), (52, "two words")]
