@@ -34,8 +34,7 @@ class CompressionModel:
     weights: tuple[float, ...] = ()
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    pieces = [b[i:i + PIECE_BYTES * 4] for b in (t.encode() for t in texts) for i in range(0, len(b), PIECE_BYTES * 4)]
+def _dictionary(pieces: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use it as it is
@@ -80,13 +79,16 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, max_dictionary_rows: int = 3000,
-                      max_curve_rows: int = 16000, dictionary_bytes: int = 110_000) -> CompressionModel:
+                      max_curve_rows: int = 16000, dictionary_bytes: int = 110_000,
+                      max_dictionary_pieces: int = 10_000) -> CompressionModel:
     """Fit on the texts of `documents` (doc_id, text) that `labels` (doc_id, quality
     0 or 1) marks.
 
     The labelled rows are drawn by a hash of their id: about `max_dictionary_rows`
     of either label for the dictionaries and `max_curve_rows` others in all for the
-    curve, or all there are. Null labels, ids and texts are left out. With one label
+    curve, or all there are. Of the former texts, cut into pieces of 2048 bytes, up to
+    `max_dictionary_pieces` of either label, drawn by a hash too, make the dictionaries, so
+    that long texts do not fill the driver. Null labels, ids and texts are left out. With one label
     only, every document scores that label's share.
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1) and doc_id is not null")
@@ -103,9 +105,14 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_dictionary_ro
     # At most 2 * max_dictionary_rows + max_curve_rows rows, so small enough to broadcast.
     drawn = F.broadcast(drawn.where("for_dictionary or for_curve"))
     rows = documents.select("doc_id", "text").where("text is not null").join(drawn, "doc_id")
-    seen = rows.where("for_dictionary").select("doc_id", "text", "label").orderBy("doc_id", "text").collect()
-    texts = {q: [r["text"] for r in seen if r["label"] == q] for q in (0, 1)}
-    if not all(map(any, texts.values())):
+    whole = rows.where("for_dictionary").select("doc_id", "label", F.encode("text", "UTF-8").alias("whole"))
+    length = 4 * PIECE_BYTES
+    pieces = whole.where("octet_length(whole) > 0").select("doc_id", "label", "whole", F.explode(
+        F.sequence(F.lit(1), F.octet_length("whole"), F.lit(length))).alias("place")).select(
+        "label", F.xxhash64("doc_id", "place").alias("draw"), F.substring("whole", F.col("place"), F.lit(length)).alias("piece"))
+    texts = {q: [bytes(r["piece"]) for r in pieces.where(F.col("label") == q).orderBy("draw", "piece").limit(max_dictionary_pieces).collect()]
+             for q in (0, 1)}
+    if not all(texts.values()):
         return CompressionModel(prior)
     good, bad = (_dictionary(texts[q], dictionary_bytes) for q in (1, 0))
     curve = rows.where("for_curve").select("label", _features(F.col("text"), good, bad).alias("x")).select("label", "x.*").toPandas()
