@@ -42,14 +42,15 @@ def remove_copied_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records, read them back and describe each record."""
+    """Archive all pages as WARC records, put each record together again and describe it."""
     path = scratch_path(spark, "page-archive")
     page_archive.write_archive(page_archive.page_records(read_table(spark, folder, "pages")), path)
     found = lambda pattern: F.nullif(F.regexp_extract("header", pattern, 1), F.lit(""))
-    return page_archive.read_archive(spark, path).select(
+    return page_archive.record_bytes(page_archive.read_archive(spark, path)).select(
         "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
         found("\nWARC-Type: ([a-z]+)").alias("record_type"),
-        found("\nWARC-Refers-To: <urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"))
+        found("\nWARC-Refers-To: <urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
+        F.length("record").cast("long").alias("record_bytes"), F.sha2("record", 256).alias("record_sha256"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
