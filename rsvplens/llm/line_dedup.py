@@ -25,8 +25,14 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _shingles(line: str, chars: int) -> Column:
-    """All distinct runs of `chars` characters of a line, or the whole of a shorter one."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{chars}}}|^.*))"), F.lit(1)))
+    """64-bit hashes of all distinct runs of `chars` characters of a line, or of the whole of a shorter one."""
+    # As in _shingle_hashes, four bytes a character. As an element of an array the encoded
+    # line is made once, not again for every place.
+    def hashes(wide: Column) -> Column:
+        last = F.greatest(F.octet_length(wide) - 4 * chars, F.lit(0))
+        return F.transform(F.sequence(F.lit(1), last + 1, F.lit(4)), lambda place: F.xxhash64(F.substring(wide, place, F.lit(4 * chars))))
+
+    return F.array_distinct(F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0)))
 
 
 def _shingle_hashes(lines: DataFrame, chars: int) -> DataFrame:
@@ -67,8 +73,7 @@ def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) ->
 
 def _sketches(lines: DataFrame, shingle_chars: int) -> DataFrame:
     """line_id, the number of its shingles, and 1024 bits of which each shingle flips one."""
-    hashes = lines.repartition("line_id").select("line_id", F.explode(_shingles("line", shingle_chars)).alias("shingle")).select(
-        "line_id", F.xxhash64("shingle").alias("h"))
+    hashes = lines.repartition("line_id").select("line_id", F.explode(_shingles("line", shingle_chars)).alias("h"))
     hashes = hashes.select("line_id", F.pmod("h", F.lit(SKETCH_WORDS)).alias("word"), F.expr("shiftleft(1L, cast(shiftright(h, 32) & 63 as int))").alias("bit"))
     return hashes.groupBy("line_id").agg(F.count("*").alias("n"), *(
         F.bit_xor(F.when(F.col("word") == k, F.col("bit")).otherwise(0)).alias(f"s{k}") for k in range(SKETCH_WORDS)))
