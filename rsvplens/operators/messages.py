@@ -57,6 +57,12 @@ def quarantine_bad_messages(messages: DataFrame, topic: str = LIVE_TOPIC,
     return emit_where(df, F.col("reason").isNotNull(), [*KEY, *keep, "payload", "reason"])
 
 
+def live_documents(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+    """The JSON object of each message that holds exactly one, as text in the column doc."""
+    df = classify_messages(messages, topic)
+    return emit_where(df, F.col("reason").isNull(), [F.col("payload").alias("doc")])
+
+
 def parse_rsvp_records(messages: DataFrame, topic: str = LIVE_TOPIC,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """The nine typed record fields of each message, flattened one level, and

@@ -17,10 +17,11 @@ from ..operators import messages as M
 from ..operators import model as Mdl
 from ..operators import online as O
 from ..operators import positions as Pos
+from ..operators import trends as Tr
 from ..schema import ARCHIVE, LIVE_TOPIC
 from ..session import scratch_path
 from ..sources.messages import TopicSource, read_messages
-from ..streaming import archiver, headcount, learner, scorer
+from ..streaming import archiver, headcount, learner, scorer, trends
 from ..streaming.runner import run_to_end, with_trigger
 from ..sources.archive import DocumentStore, load_archive
 from . import common, training
@@ -125,6 +126,16 @@ def event_headcount(spark: SparkSession, folder: str, out_dir: str | None = None
     return headcount.current_headcounts(spark, out)
 
 
+def trending_topics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Day by day, the group topics that draw a larger share of the yes answers than in the week
+    before, from the archive and the live topic, which are counted as one stream."""
+    out = out_dir or scratch_path(spark, "topic-counts")
+    stored = spark.readStream.schema(ARCHIVE).option("pathGlobFilter", ARCHIVE_FILE).parquet(folder).select("doc")
+    live = M.live_documents(read_messages(spark, topic_source(folder)))
+    run_to_end(trends.start_topic_counts(Tr.topic_answers(stored.unionByName(live)), out, None))
+    return trends.current_trends(spark, out)
+
+
 def _newest_model(spark: SparkSession, folder: str) -> Mdl.ResponseModel:
     return Mdl.select_registry_model(common.registry(spark, folder))
 

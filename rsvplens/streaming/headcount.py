@@ -1,59 +1,25 @@
-"""Event headcounts as a streaming job.
-
-Each micro-batch writes what it changed to a folder of its own, replaced on replay. Every
-`FOLD_EVERY` micro-batches the changes so far are added up into one table, so that a reader
-adds a bounded number of folders to it, however long the job has run. Output and
-checkpoint belong together: a new count starts in a new folder.
-"""
+"""Event headcounts as a streaming job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import headcount as H
-from ..session import path_exists
-from .runner import with_trigger, write_batch_folder
+from .change_log import ChangeLog
 
 COUNT_INTERVAL = "5 seconds"
-FOLD_EVERY = 100
-
-
-def _folded(spark: SparkSession, out_dir: str, before: int) -> tuple[int, DataFrame | None]:
-    """The newest added-up table made before micro-batch `before`, and the first micro-batch it lacks."""
-    for epoch in range((before - 1) // FOLD_EVERY * FOLD_EVERY, 0, -FOLD_EVERY):
-        if path_exists(spark, f"{out_dir}/folded/epoch={epoch}/_SUCCESS"):
-            return epoch, spark.read.parquet(f"{out_dir}/folded/epoch={epoch}")
-    return 0, None
 
 
-def current_changes(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
-    """All changes written by the micro-batches before `before`, added up as far as possible."""
-    first, rows = _folded(spark, out_dir, before)
-    paths = [p for n in range(first, before) if path_exists(spark, p := f"{out_dir}/changes/epoch={n}")]
-    recent = spark.read.schema(H.CHANGE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], H.CHANGE_SCHEMA)
-    return recent if rows is None else rows.unionByName(recent)
+def _log(out_dir: str) -> ChangeLog:
+    return ChangeLog(out_dir, H.CHANGE_SCHEMA, H.add_up)
 
 
 def current_headcounts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per event, as of the last micro-batch."""
-    last = spark.read.text(f"{out_dir}/last").first()["value"]
-    return H.headcounts(current_changes(spark, out_dir, int(last) + 1))
-
-
-def count_batch(changes: DataFrame, epoch: int, out_dir: str) -> None:
-    """Write the changes of one micro-batch."""
-    spark = changes.sparkSession
-    write_batch_folder(H.add_up(changes), f"{out_dir}/changes", epoch)
-    if epoch and epoch % FOLD_EVERY == 0:
-        write_batch_folder(H.add_up(current_changes(spark, out_dir, epoch)), f"{out_dir}/folded", epoch)
-    spark.createDataFrame([(str(epoch),)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/last")
+    return H.headcounts(_log(out_dir).changes(spark))
 
 
 def start_headcount(answers: DataFrame, out_dir: str, interval: str | None = COUNT_INTERVAL) -> StreamingQuery:
     """Start counting a stream of `operators.headcount.answers`."""
-    writer = (H.answer_changes(answers).writeStream.outputMode("append")
-              .foreachBatch(lambda df, n: count_batch(df, n, out_dir))
-              .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    return with_trigger(writer, interval).start()
+    return _log(out_dir).start(H.answer_changes(answers), interval)

@@ -10,7 +10,7 @@ from rsvplens.operators import messages as M
 from rsvplens.plans import streams
 from rsvplens.schema import ENVELOPE
 from rsvplens.sources.messages import TopicSource, read_messages
-from rsvplens.streaming import headcount
+from rsvplens.streaming import change_log, headcount
 from rsvplens.streaming.runner import run_to_end
 
 from . import brute
@@ -42,7 +42,7 @@ def test_whole_tables(spark):
 
 
 def test_later_answers_correct_the_counts_in_any_order(spark, workdir, monkeypatch):
-    monkeypatch.setattr(headcount, "FOLD_EVERY", 2)
+    monkeypatch.setattr(change_log, "FOLD_EVERY", 2)
     rng, rows = random.Random(4), []
     for offset in range(120):
         record = {"rsvp_id": rng.randrange(25), "m_time": rng.randrange(50), "response": rng.choice(["yes", "no", "YES", None]),
