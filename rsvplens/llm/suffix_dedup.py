@@ -10,6 +10,7 @@ neighbours in that order, with a common prefix of full length.
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ MIXED ^= MIXED >> np.uint64(27)
 class _Buckets:
     """For each first byte, the suffixes queued so far, in order."""
 
-    def __init__(self) -> None:
+    def __init__(self, dtype: np.dtype) -> None:
+        self.none = np.zeros(0, dtype)
         self.parts: list[list[np.ndarray]] = [[] for _ in range(256)]
 
     def put(self, suffixes: np.ndarray, first: np.ndarray) -> None:
@@ -39,15 +41,15 @@ class _Buckets:
             self.parts[c].append(suffixes[ends[c - 1] if c else 0:ends[c]])
 
     def take(self, c: int) -> np.ndarray:
-        return np.concatenate(self.parts[c]) if self.parts[c] else np.zeros(0, np.int64)
+        return np.concatenate(self.parts[c]) if self.parts[c] else self.none
 
 
 def _induce(text: np.ndarray, rising: np.ndarray, minima: np.ndarray) -> np.ndarray:
     """All suffixes in order, from those at the local minima in order. `rising` tells
     which suffixes are smaller than the one after them."""
-    falling, starts = _Buckets(), _Buckets()
+    falling, starts = _Buckets(minima.dtype), _Buckets(minima.dtype)
     starts.put(minima, text[minima])
-    falling.put(np.array([len(text) - 1]), text[-1:])
+    falling.put(np.array([len(text) - 1], minima.dtype), text[-1:])
     low: list[np.ndarray] = []
     for c in range(256):
         done, wave = [], falling.take(c)
@@ -58,10 +60,10 @@ def _induce(text: np.ndarray, rising: np.ndarray, minima: np.ndarray) -> np.ndar
             first = text[before]
             falling.put(before[first != c], first[first != c])
             wave = before[first == c]
-        low.append(np.concatenate(done) if done else np.zeros(0, np.int64))
+        low.append(np.concatenate(done) if done else falling.none)
         before = starts.take(c) - 1
         falling.put(before, text[before])
-    rest, high = _Buckets(), [low[0]] * 256
+    rest, high = _Buckets(minima.dtype), [low[0]] * 256
     for c in range(255, -1, -1):
         done, wave = [], rest.take(c)
         while len(wave):
@@ -71,7 +73,7 @@ def _induce(text: np.ndarray, rising: np.ndarray, minima: np.ndarray) -> np.ndar
             first = text[before]
             rest.put(before[first != c], first[first != c])
             wave = before[first == c]
-        high[c] = np.concatenate(done)[::-1] if done else np.zeros(0, np.int64)
+        high[c] = np.concatenate(done)[::-1] if done else rest.none
         before = low[c][::-1]
         before = before[before > 0] - 1
         before = before[rising[before]]
@@ -79,6 +81,14 @@ def _induce(text: np.ndarray, rising: np.ndarray, minima: np.ndarray) -> np.ndar
     return np.concatenate([x for pair in zip(low, high) for x in pair])
 
 
+def _hashes_between(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """`string_hashes` of strings in order of their start, of about a million bytes at a time, as
+    each byte takes many times its size while it is hashed."""
+    cuts = np.unique(np.searchsorted(start, np.arange(start[0], len(text), 1 << 20)))
+    return np.concatenate([string_hashes(MIXED[text[start[a]:stop[b - 1]]], start[a:b] - start[a], stop[a:b] - start[a])
+                           for a, b in pairwise([*cuts, len(start)]) if a < b])
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of `text` (bytes), ordered by at least `depth` bytes."""
     n = len(text)
@@ -87,15 +97,16 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     ends = np.flatnonzero(np.concatenate([text[1:] != text[:-1], [True]]))
     up = np.concatenate([text[ends[:-1]] < text[ends[:-1] + 1], [False]])
     rising = np.repeat(up, np.diff(ends, prepend=-1))
-    minima = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    # Small numbers where they do, since there are several for each byte.
+    minima = (np.flatnonzero(rising[1:] & ~rising[:-1]) + 1).astype(np.int32 if n < 1 << 31 else np.int64)
     if len(minima) > 1:
         # Name the strings from one minimum to the next by their order.
-        place = np.full(n, -1)
+        place = np.full(n, -1, minima.dtype)
         place[minima] = np.arange(len(minima))
         order = place[_induce(text, rising, minima)]
         order = order[order >= 0]
-        stop = np.concatenate([minima[1:] + 1, [n]])
-        held = string_hashes(MIXED[text], minima, stop)
+        stop = np.append(minima[1:] + 1, n)
+        held = _hashes_between(text, minima, stop)
         size = stop - minima
         a, b = order[:-1], order[1:]
         names = np.empty(len(minima), np.int64)
