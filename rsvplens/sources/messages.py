@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..schema import ENVELOPE, LIVE_TOPIC
 from ..session import path_exists
+from .tables import named_tables
 
 
 @dataclass
@@ -23,7 +24,8 @@ class TopicSource:
     """Where to read a topic from.
 
     format 'kafka': `location` is the bootstrap servers; 'files': a folder of
-    envelope Parquet files (`pattern` narrows the file names).
+    envelope Parquet files, or with `pattern` the tables of that name in it, each of
+    which is a file or a folder of files.
 
     `starting` is 'earliest', 'latest' or the next offset by partition. Kafka keeps where
     'latest' was in the stream's checkpoint; a folder keeps it in the new folder
@@ -74,13 +76,11 @@ def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = Tr
         df = r.load().select(*[f.name for f in ENVELOPE.fields])
     else:
         reader = spark.readStream.schema(ENVELOPE) if streaming else spark.read.schema(ENVELOPE)
-        if source.pattern:
-            reader = reader.option("pathGlobFilter", source.pattern)
         if streaming and source.max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        df = reader.parquet(source.location)
+        df = reader.parquet(named_tables(source.location, source.pattern) if source.pattern else source.location)
     df = df.filter(F.col("topic") == source.topic)
     starting = source.starting
     if starting == "latest" and source.format != "kafka":
