@@ -53,6 +53,7 @@ def rows_of(df) -> list[str]:
 @pytest.mark.parametrize("job", [
     streams.archive_rsvp_stream,
     streams.offset_ranges_per_batch,
+    streams.commit_archiver_progress,
 ], ids=lambda job: job.__name__)
 def test_folder_of_files_is_read_as_one_file(spark, folders, job):
     single, split = (rows_of(job(spark, folder)) for folder in folders)
