@@ -24,6 +24,7 @@ from ..sources.messages import TopicSource, read_messages
 from ..streaming import archiver, headcount, learner, scorer, trends
 from ..streaming.runner import run_to_end, with_trigger
 from ..sources.archive import DocumentStore, load_archive
+from ..sources.tables import named_tables
 from . import common, training
 
 MESSAGES_FILE = "rsvp_messages.parquet"
@@ -130,7 +131,7 @@ def trending_topics(spark: SparkSession, folder: str, out_dir: str | None = None
     """Day by day, the group topics that draw a larger share of the yes answers than in the week
     before, from the archive and the live topic, which are counted as one stream."""
     out = out_dir or scratch_path(spark, "topic-counts")
-    stored = spark.readStream.schema(ARCHIVE).option("pathGlobFilter", ARCHIVE_FILE).parquet(folder).select("doc")
+    stored = spark.readStream.schema(ARCHIVE).parquet(named_tables(folder, ARCHIVE_FILE)).select("doc")
     live = M.live_documents(read_messages(spark, topic_source(folder)))
     run_to_end(trends.start_topic_counts(Tr.topic_answers(stored.unionByName(live)), out, None))
     return trends.current_trends(spark, out)
