@@ -22,6 +22,22 @@ def group_likeness(attends: DataFrame) -> DataFrame:
     return alike.select(F.inline(ends))
 
 
+def near_groups(answered: DataFrame, alike: DataFrame, most: int) -> DataFrame:
+    """The groups like each attended one (member_id, group_id, other, likeness) that can be among the
+    member's `most` best suggestions.
+
+    A member who has answered n groups needs only the first n + `most` of them: at most n of
+    these are answered, and the others come before any later one.
+    """
+    by_likeness = Window.partitionBy("group_id").orderBy(F.desc("likeness"), "other")
+    placed = alike.withColumn("place", F.row_number().over(by_likeness)).withColumn("digits", F.length(F.bin("place")))
+    needed = answered.groupBy("member_id").agg((F.count("*") + most).alias("needed"))
+    # Joined by the binary digits of the place as well, so that places far beyond the needed ones are never paired.
+    attended = answered.where("attends").select("member_id", "group_id").join(needed, "member_id").withColumn(
+        "digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("needed")))))
+    return attended.join(placed, ["group_id", "digits"]).where("place <= needed")
+
+
 def recommend_groups(answered: DataFrame, alike: DataFrame, most: int = 5) -> DataFrame:
     """Up to `most` groups for each member: member_id, rank, group_id, likeness, because_of.
 
@@ -31,7 +47,7 @@ def recommend_groups(answered: DataFrame, alike: DataFrame, most: int = 5) -> Da
     member attends, because_of (of equally like ones the smallest id); ties between
     suggestions go to the smaller id.
     """
-    near = answered.where("attends").select("member_id", "group_id").join(alike, "group_id")
+    near = near_groups(answered, alike, most)
     best = near.groupBy("member_id", F.col("other").alias("candidate")).agg(
         F.max(F.struct("likeness", (-F.col("group_id")).alias("because"))).alias("best"))
     new = best.join(answered.select("member_id", F.col("group_id").alias("candidate")), ["member_id", "candidate"], "left_anti")

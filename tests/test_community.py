@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 
 from rsvplens.functions.field_names import with_declared_names
-from rsvplens.operators import clashes
+from rsvplens.operators import clashes, recommend
 from rsvplens.plans import community, feed
 
 from . import brute
@@ -49,6 +49,15 @@ def test_suggested_groups(spark, scale):
     assert {tuple(r) for r in community.recommend_groups(spark, data_dir(scale)).collect()} == want
 
 
+def test_only_the_groups_a_member_can_need_are_paired(spark):
+    alike = spark.range(300).selectExpr("id % 3 group_id", "id + 10 other", "1 / (1 + id div 6) likeness")
+    answered = spark.createDataFrame([(m, g, g < 3) for m in range(20) for g in (0, 1, 10, 11)], "member_id long, group_id long, attends boolean")
+    near = recommend.near_groups(answered, alike, 5)
+    assert near.count() == 20 * 2 * (4 + 5)
+    suggested = recommend.recommend_groups(answered, alike).where("member_id = 7").orderBy("rank").collect()
+    assert [(r["group_id"], r["because_of"]) for r in suggested] == [(13, 0), (14, 1), (16, 0), (17, 1), (19, 0)]
+
+
 def km(a, b):
     x, y = ((math.cos(math.radians(p)) * math.cos(math.radians(q)), math.cos(math.radians(p)) * math.sin(math.radians(q)),
              math.sin(math.radians(p))) for p, q in (a, b))
