@@ -120,7 +120,7 @@ def event_headcount(spark: SparkSession, folder: str, out_dir: str | None = None
     which are counted as one stream."""
     out = out_dir or scratch_path(spark, "headcount")
     fields = {"event": ["eventID", "time"], "guests": None, "m_time": None, "response": None, "rsvp_id": None}
-    documents = spark.readStream.schema(ARCHIVE).option("pathGlobFilter", ARCHIVE_FILE).parquet(folder)
+    documents = spark.readStream.schema(ARCHIVE).parquet(named_tables(folder, ARCHIVE_FILE))
     stored = H.answers(A.parse_documents(documents, A.record_subset(fields)), live=False)
     live = H.answers(M.parse_rsvp_records(read_messages(spark, topic_source(folder))), live=True)
     run_to_end(headcount.start_headcount(stored.unionByName(live), out, None))

@@ -58,3 +58,15 @@ def test_later_answers_correct_the_counts_in_any_order(spark, workdir, monkeypat
                 live = H.answers(M.parse_rsvp_records(read_messages(spark, TopicSource("files", inbox))), live=True)
                 run_to_end(headcount.start_headcount(live, out, None))
         assert {tuple(r) for r in headcount.current_headcounts(spark, out).collect()} == want
+
+
+def test_many_answers_share_a_state(spark, workdir, monkeypatch):
+    monkeypatch.setattr(H, "STATE_SHARES", 2)
+    rows = [(None, json.dumps({"rsvp_id": i % 30, "m_time": i, "response": "yes", "event": {"eventID": str(i % 7)}}).encode(), "rsvp.live", 0, i, None, 0)
+            for i in range(60)]
+    for part in (rows[:40], rows[40:]):
+        spark.createDataFrame(part, ENVELOPE).write.mode("append").parquet(f"{workdir}/inbox")
+        live = H.answers(M.parse_rsvp_records(read_messages(spark, TopicSource("files", f"{workdir}/inbox"))), live=True)
+        run_to_end(headcount.start_headcount(live, f"{workdir}/out", None))
+    found = {tuple(r) for r in headcount.current_headcounts(spark, f"{workdir}/out").collect()}
+    assert found == expected([], [(r[3], r[4], r[1]) for r in rows])
