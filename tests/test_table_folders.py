@@ -61,6 +61,7 @@ def rows_of(df) -> list[str]:
     streams.trending_topics,
     streams.event_headcount,
     streams.online_learn_and_predict,
+    streams.prediction_pairs_text,
 ], ids=lambda job: job.__name__)
 def test_folder_of_files_is_read_as_one_file(spark, folders, job):
     single, split = (rows_of(job(spark, folder)) for folder in folders)
