@@ -36,7 +36,7 @@ from pyspark.storagelevel import StorageLevel
 from ..operators import messages as M
 from ..operators import online as O
 from ..session import path_exists
-from .runner import run_id, with_trigger, write_batch_folder
+from .runner import run_id, with_trigger, write_batch_folder, write_text_folders
 
 LEARN_INTERVAL = "5 seconds"
 POINTER_SCHEMA = "w_lat double, w_lon double, batch_id bigint"
@@ -153,12 +153,7 @@ def learn_micro_batch(batch: DataFrame, epoch: int, state_dir: str, interval_ms:
         newest = weights.orderBy(F.col("batch_id").desc()).select("w_lat", "w_lon", "batch_id").first() or pointer
         (spark.createDataFrame([tuple(newest)], POINTER_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{state_dir}/latest/epoch={epoch}"))
-        # One text folder per 5-second batch: rows are hashed by batch first,
-        # so each folder is written by a single task as a single file.
-        lines = pair_lines(spark.read.parquet(f"{state_dir}/predictions/epoch={epoch}"))
-        (lines.repartition(spark.sparkContext.defaultParallelism, "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").text(f"{state_dir}/pairs"))
+        write_text_folders(pair_lines(spark.read.parquet(f"{state_dir}/predictions/epoch={epoch}")), f"{state_dir}/pairs")
     finally:
         view.unpersist()
 

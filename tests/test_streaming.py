@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rsvplens.operators import model as Mdl
 from rsvplens.operators import online as O
 from rsvplens.sources.messages import TopicSource, read_messages
 from rsvplens.streaming import archiver, learner, scorer
-from rsvplens.streaming.runner import run_id, run_to_end
+from rsvplens.streaming.runner import read_text_folders, run_id, run_to_end, write_text_folders
 
 from .conftest import data_dir
 
@@ -150,6 +152,29 @@ def test_learner_goes_on_with_a_new_checkpoint(spark, live, workdir):
     assert learner.current_predictions(spark, state).count() == points.count() == spark.read.text(f"{state}/pairs").count()
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_text_folders_are_replaced_one_by_one(spark, workdir, mounted):
+    # The second root is the same kind of folder, by a path that only Hadoop's file systems know.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.texts.link./here", f"file://{workdir}")
+    root = f"{workdir}/pairs" if mounted else "viewfs://texts/here/pairs"
+    schema = "batch_id long, line string"
+    write_text_folders(spark.createDataFrame([(n % 40 - 3, f"{n}") for n in range(200)], schema), root)
+    write_text_folders(spark.createDataFrame([(-3, "ä"), (5, "x"), (5, "x"), (90, "new")], schema), root)
+    want = [(n % 40 - 3, f"{n}") for n in range(200) if n % 40 - 3 not in (-3, 5)] + [(-3, "ä"), (5, "x"), (5, "x"), (90, "new")]
+    assert sorted(map(tuple, read_text_folders(spark, root, "batch_id").collect())) == sorted(want)
+    assert sorted(map(tuple, spark.read.text(root).select("batch_id", "value").collect())) == sorted(want)
+    if mounted:
+        # One plain file a folder, with no checksum file beside it.
+        assert {tuple(os.listdir(f"{root}/batch_id={n}")) for n in [*range(-3, 37), 90]} == {("lines.txt",)}
+
+
+def test_the_learner_writes_one_plain_file_for_each_batch(spark, live, workdir):
+    learner.learn_micro_batch(live.filter("topic = 'rsvp.live'"), 0, workdir)
+    folders = [name for name in os.listdir(f"{workdir}/pairs") if name.startswith("batch_id=")]
+    assert len(folders) == learner.current_weights(spark, workdir).count()
+    assert {tuple(os.listdir(f"{workdir}/pairs/{name}")) for name in folders} == {("lines.txt",)}
+
+
 def test_going_back_reads_only_what_reached_the_batch(spark, workdir):
     reached = [None, 3, 3, 8, 9, 9, 12, 20, 20, 21]
     for epoch, last in enumerate(reached):
