@@ -22,7 +22,7 @@ from ..schema import ARCHIVE, LIVE_TOPIC
 from ..session import scratch_path
 from ..sources.messages import TopicSource, read_messages
 from ..streaming import archiver, headcount, learner, scorer, trends
-from ..streaming.runner import run_to_end, with_trigger
+from ..streaming.runner import read_text_folders, run_to_end, with_trigger
 from ..sources.archive import DocumentStore, load_archive
 from ..sources.tables import named_tables
 from . import common, training
@@ -193,7 +193,7 @@ def online_learn_and_predict(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_pairs_text(spark: SparkSession, folder: str) -> DataFrame:
     """The learner's '(label,prediction)' lines, one text folder per batch."""
     work = _run_learner(spark, folder)
-    return spark.read.text(f"{work}/pairs").select(F.col("batch_id").cast("bigint"), F.col("value").alias("line"))
+    return read_text_folders(spark, f"{work}/pairs", "batch_id")
 
 
 def resume_online_after_stop(spark: SparkSession, folder: str) -> DataFrame:

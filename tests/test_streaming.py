@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rsvplens.operators import messages as M
 from rsvplens.operators import model as Mdl
 from rsvplens.operators import online as O
+from rsvplens.plans import streams
 from rsvplens.sources.messages import TopicSource, read_messages
 from rsvplens.streaming import archiver, learner, scorer
 from rsvplens.streaming.runner import read_text_folders, run_id, run_to_end, write_text_folders
@@ -183,3 +184,9 @@ def test_going_back_reads_only_what_reached_the_batch(spark, workdir):
     for batch in range(22):
         want = next(e for e, last in enumerate(reached) if last is not None and last >= batch)
         assert learner._first_reaching(spark, workdir, len(reached) - 1, batch) == want
+
+
+def test_no_usable_message_gives_no_pairs(spark, live, workdir):
+    live.where("topic = 'rsvp.live'").limit(5).withColumn("value", F.lit(b"nonsense")).write.parquet(f"{workdir}/rsvp_messages.parquet")
+    pairs = streams.prediction_pairs_text(spark, workdir)
+    assert pairs.dtypes == [("batch_id", "bigint"), ("line", "string")] and pairs.collect() == []
