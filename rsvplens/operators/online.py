@@ -45,6 +45,10 @@ STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 1e-3
 
+# Above the first, 1 + exp(-z) is 1 as a double; exp overflows above the second.
+SATURATED = 37.0
+LARGEST_EXPONENT = math.log(sys.float_info.max)
+
 # A batch of more distinct points than this is learned by all cores.
 LARGE_BATCH = 100_000
 
@@ -67,14 +71,6 @@ def reduce_batches(points: DataFrame, batch_col: str = "batch_id") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_pos")))
 
 
-def _sigmoid(z: float) -> float:
-    """1 / (1 + exp(-z)); exp overflowing to infinity gives 0.0, as on the JVM."""
-    try:
-        return 1.0 / (1.0 + math.exp(-z))
-    except OverflowError:
-        return 0.0
-
-
 def _descend(gradient, w0: float, w1: float, step: float, iterations: int, tol: float) -> tuple[float, float, int]:
     """Gradient steps on one batch; `gradient(w0, w1)` is the mean gradient of its rows."""
     t_done = 0
@@ -93,12 +89,19 @@ def _descend(gradient, w0: float, w1: float, step: float, iterations: int, tol:
 def learn_batch(w0: float, w1: float, lat, lon, n, n_pos, step: float = STEP,
                 iterations: int = ITERATIONS, tol: float = TOLERANCE) -> tuple[float, float, int]:
     """Gradient steps on one batch given as distinct points with counts."""
-    total = float(sum(n))
+    total, points, exp = float(sum(n)), list(zip(lat, lon, n, n_pos)), math.exp
 
     def gradient(w0: float, w1: float) -> tuple[float, float]:
         g0 = g1 = 0.0
-        for a, b, c, d in zip(lat, lon, n, n_pos):
-            r = c * _sigmoid(w0 * a + w1 * b) - d
+        for a, b, c, d in points:
+            z = w0 * a + w1 * b
+            # The sigmoid of most margins in degrees is 1 or 0 as a double, which needs no exponential.
+            if z > SATURATED:
+                r = c - d
+            elif z < -LARGEST_EXPONENT:
+                r = -d
+            else:
+                r = c * (1.0 / (1.0 + exp(-z))) - d
             g0 += r * a
             g1 += r * b
         return g0 / total, g1 / total
@@ -161,15 +164,11 @@ def _learn_frame(pdf: pd.DataFrame, w0: float, w1: float, step, iterations, tol)
     cuts = np.flatnonzero(np.diff(ids)) + 1
     starts = np.concatenate([[0], cuts])
     ends = np.concatenate([cuts, [len(ids)]])
-    lat = pdf["group_lat"].to_numpy(dtype=float)
-    lon = pdf["group_lon"].to_numpy(dtype=float)
-    n = pdf["n"].to_numpy(dtype=float)
-    pos = pdf["n_pos"].to_numpy(dtype=float)
-    for s, e in zip(starts, ends):
+    lat, lon, n, pos = (pdf[c].to_numpy(dtype=float).tolist() for c in ("group_lat", "group_lon", "n", "n_pos"))
+    for s, e in zip(starts.tolist(), ends.tolist()):
         p0, p1 = w0, w1
-        w0, w1, t = learn_batch(w0, w1, lat[s:e].tolist(), lon[s:e].tolist(), n[s:e].tolist(), pos[s:e].tolist(),
-                                step, iterations, tol)
-        rows.append((int(ids[s]), w0, w1, int(n[s:e].sum()), t, p0, p1))
+        w0, w1, t = learn_batch(w0, w1, lat[s:e], lon[s:e], n[s:e], pos[s:e], step, iterations, tol)
+        rows.append((int(ids[s]), w0, w1, int(sum(n[s:e])), t, p0, p1))
     return rows, (w0, w1)
 
 

@@ -56,6 +56,22 @@ def test_large_batches_and_start_weights(spark, workdir):
         assert abs(r["w_lat"] - w0) < 1e-9 and abs(r["w_lon"] - w1) < 1e-9 and r["n_rows"] == n
 
 
+@pytest.mark.parametrize("start", [(0.0, 0.0), (0.5, -0.2), (9.0, 9.0), (-9.0, -9.0)])
+def test_margins_beyond_the_reach_of_the_sigmoid(start):
+    # Margins from the last two starts go beyond 700 in both directions, where exp overflows.
+    batch = [(float(n % 3 > 0), 90.0 - 13 * n, 7.0 * n - 30) for n in range(14)]
+    want = brute.online_weights([batch], start, 0.1)[0]
+    lat, lon, label = ([row[k] for row in batch] for k in (1, 2, 0))
+    w0, w1, steps = O.learn_batch(*start, lat, lon, [1.0] * len(batch), label)
+    assert (w0, w1, steps) == (pytest.approx(want[0], abs=1e-9), pytest.approx(want[1], abs=1e-9), want[3])
+
+
+def test_sure_answers_need_no_exponential(monkeypatch):
+    # Every margin is so large that its sigmoid is 1 or 0, which is also its label.
+    monkeypatch.setattr(O.math, "exp", None)
+    assert O.learn_batch(9.0, 9.0, [50.0, -50.0], [40.0, -40.0], [2.0, 1.0], [2.0, 0.0]) == (9.0, 9.0, 2)
+
+
 def test_no_points_gives_no_batches(spark, workdir):
     points = _points(spark, "sf0.001").filter(F.lit(False))
     assert O.learn_online(O.reduce_batches(points), work_dir=workdir).count() == 0
