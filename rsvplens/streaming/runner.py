@@ -71,9 +71,11 @@ def write_text_folders(lines: DataFrame, root: str) -> None:
 
 def read_text_folders(spark: SparkSession, root: str, key: str) -> DataFrame:
     """The lines that `write_text_folders` wrote: `key` and line. The number comes from each
-    file's path, as Spark takes long to make out very many folders as partitions."""
+    file's path, as Spark takes long to make out very many folders as partitions, and each
+    core reads many of these small files in one task."""
     lines = spark.read.option("recursiveFileLookup", "true").schema("line string").text(root)
-    return lines.select(F.regexp_extract("_metadata.file_path", f"/{key}=(-?[0-9]+)/[^/]*$", 1).cast("bigint").alias(key), "line")
+    number = F.regexp_extract("_metadata.file_path", f"/{key}=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+    return lines.select(number.alias(key), "line").coalesce(spark.sparkContext.defaultParallelism)
 
 
 def run_id(spark: SparkSession, checkpoint: str) -> str:
