@@ -17,6 +17,8 @@ from rsvplens.llm.components import connected_components
 SKETCH_WORDS = 16
 # A band with more lines than this outside its first group is not compared pair by pair.
 PAIRED_LINES = 100
+# Signatures take this many shingles at a time, which costs less than one after the other.
+SIGNED_TOGETHER = 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -35,14 +37,16 @@ def _shingles(line: str, chars: int) -> Column:
     return F.array_distinct(F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0)))
 
 
-def _shingle_hashes(lines: DataFrame, chars: int) -> DataFrame:
-    """line_id and h, the hash of a shingle, for every place of every line."""
+def _shingle_hashes(lines: DataFrame, chars: int, together: int = 1) -> DataFrame:
+    """line_id and h0, h1, ..., the hashes of `together` shingles in a row, until every place of
+    every line is covered. The last row of a line repeats its last shingle as often as needed."""
     # Four bytes a character, so that a shingle is cut out without counting from the start.
     # Lines are shuffled whole, so that neither their shingles nor what is made of them need to be.
     wide = lines.select("line_id", "line").repartition("line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
-    last = F.greatest(F.octet_length("wide") - 4 * chars, F.lit(0))
-    places = wide.select("line_id", "wide", F.explode(F.sequence(F.lit(1), last + 1, F.lit(4))).alias("place"))
-    return places.select("line_id", F.xxhash64(F.substring("wide", F.col("place"), F.lit(4 * chars))).alias("h"))
+    last = F.greatest(F.octet_length("wide") - 4 * chars, F.lit(0)) + 1
+    places = wide.select("line_id", "wide", last.alias("last"), F.explode(F.sequence(F.lit(1), last, F.lit(4 * together))).alias("place"))
+    return places.select("line_id", *(
+        F.xxhash64(F.substring("wide", F.least(F.col("place") + 4 * j, F.col("last")), F.lit(4 * chars))).alias(f"h{j}") for j in range(together)))
 
 
 def _signed(value: int) -> int:
@@ -64,7 +68,8 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
 
 def shared_bands(lines: DataFrame, shingle_chars: int, bands: int, rows: int) -> DataFrame:
     """band and line_id of the lines whose band occurs more than once."""
-    signed = _shingle_hashes(lines, shingle_chars).groupBy("line_id").agg(*(F.min(_permuted(F.col("h"), k)).alias(f"m{k}") for k in range(bands * rows)))
+    signed = _shingle_hashes(lines, shingle_chars, SIGNED_TOGETHER).groupBy("line_id").agg(*(
+        F.min(F.least(*(_permuted(F.col(f"h{j}"), k) for j in range(SIGNED_TOGETHER)))).alias(f"m{k}") for k in range(bands * rows)))
     keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * rows, b * rows + rows))) for b in range(bands)))
     banded = signed.select("line_id", F.explode(keys).alias("band")).repartition("band")
     several = banded.groupBy("band").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")).where("least < most")
@@ -110,18 +115,19 @@ def _sharing_rare_shingles(lines: DataFrame, threshold: float, shingle_chars: in
     With the shingles of each line in one order, rarest first, two lines that have k in
     common have the first of these before the last k - 1 of either line. So lines are
     joined on such early shingles alone, which lines that merely share a common part do
-    not have in common.
+    not have in common. Shingles of a single group come before all others and are only counted.
     """
-    hashes = _shingle_hashes(lines, shingle_chars).distinct()
-    counted = hashes.join(hashes.groupBy("h").agg(F.count("*").alias("n")), "h")
-    ranked = counted.groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("n", "h"))).alias("all")).select(
-        "line_id", F.size("all").alias("size"), F.posexplode("all").alias("rank", "x"))
+    hashes = _shingle_hashes(lines, shingle_chars).distinct().select("line_id", F.col("h0").alias("h"))
+    sizes = hashes.groupBy("line_id").agg(F.count("*").alias("size")).join(lines.select("line_id", "group"), "line_id")
+    mixed = hashes.join(lines.select("line_id", "group"), "line_id").groupBy("h").agg(
+        F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("h", "n")
+    ranked = hashes.join(mixed, "h").groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("n", "h"))).alias("mixed")).join(sizes, "line_id")
+    n_early = F.floor(F.size("mixed") - threshold * F.col("size") + 1e-6).cast("int") + 1
+    early = ranked.where(n_early > 0).select("line_id", "group", "size", (F.col("size") - F.size("mixed")).alias("before"),
+                                             F.posexplode(F.slice("mixed", F.lit(1), n_early)).alias("place", "x"))
+    early = written(early.select("line_id", "group", "size", (F.col("before") + F.col("place")).alias("rank"), F.col("x.h").alias("h")), "rare-shingles")
     # Similar lines have at least this share of the sum of their sizes in common.
     share = threshold / (1 + threshold)
-    early = written(ranked.where(F.col("size") - F.col("rank") >= threshold * F.col("size") - 1e-6).join(
-        lines.select("line_id", "group"), "line_id").select("line_id", "group", "size", "rank", F.col("x.h").alias("h")), "rare-shingles")
-    mixed = early.groupBy("h").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("h")
-    early = early.join(mixed, "h")
     # The smaller line of a pair shares more of its own shingles than the larger one must.
     small = early.where(F.col("size") - F.col("rank") >= 2 * share * F.col("size") - 1e-6).select(
         "h", F.col("line_id").alias("other"), F.col("group").alias("own"), F.col("size").alias("s"), F.col("rank").alias("r"))

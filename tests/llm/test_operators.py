@@ -212,6 +212,19 @@ def test_similar_lines_share_rare_shingles(spark):
     assert close <= found and len(found) < 1.3 * len(close)
 
 
+def test_only_shingles_that_groups_share_are_joined(spark, monkeypatch):
+    rng, joined, written = random.Random(16), {}, line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda df, name: joined.setdefault(name, written(df, name)))
+    make = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    common, end = make(60), make(30)
+    # One group of similar lines, lines that only share a passage with it, and a pair across groups.
+    lines = [(common + make(30) if i >= 50 else common + end + str(i), max(i, 49)) for i in range(100)]
+    lines += [(lines[-1][0] + "y", 100)]
+    rows = frame(spark, [(i, line, group) for i, (line, group) in enumerate(lines)], "line_id long, line string, group long")
+    assert {tuple(sorted(r)) for r in line_dedup._sharing_rare_shingles(rows, 0.8, 8).collect()} == {(99, 100)}
+    assert joined["rare-shingles"].count() < 100
+
+
 def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
     rng = random.Random(21)
     items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(2, 13)}
